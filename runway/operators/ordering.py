@@ -28,12 +28,16 @@ def _buckets(df: DataFrame, buckets: int | None) -> int:
 
 def running_totals(df: DataFrame, order_by: list[Column], sums: dict[str, Column],
                    partition_by: list[str] | None = None, inclusive: bool = True,
-                   buckets: int | None = None) -> DataFrame:
+                   buckets: int | None = None, with_totals: bool = False) -> DataFrame:
     """Add, for each name in ``sums``, the running sum of its expression in ``order_by`` order.
 
     The sum restarts for every ``partition_by`` group. ``inclusive`` counts the current row;
     otherwise the sum covers only the rows before it. ``order_by`` should be a total order within
-    a group (rows tied on it get an arbitrary but complete sequence of sums).
+    a group (rows tied on it get an arbitrary but complete sequence of sums). ``with_totals`` also
+    adds ``<name>_total``, the group's total, taken from the same bucket table.
+
+    Without groups the offset table has one row per bucket and is broadcast; with groups it has
+    at most ``groups + buckets`` rows and adaptive execution picks the join.
     """
     groups = list(partition_by or [])
     n = _buckets(df, buckets)
@@ -45,9 +49,13 @@ def running_totals(df: DataFrame, order_by: list[Column], sums: dict[str, Column
     totals = keyed.groupBy(*groups, "_bucket").agg(
         *[F.sum(f"_v_{name}").alias(f"_t_{name}") for name in sums])
     before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*groups)
     offsets = totals.select(
         *[F.col(g).alias(f"_g_{g}") for g in groups], F.col("_bucket").alias("_b"),
-        *[F.coalesce(F.sum(f"_t_{name}").over(before), F.lit(0)).alias(f"_off_{name}") for name in sums])
+        *[F.coalesce(F.sum(f"_t_{name}").over(before), F.lit(0)).alias(f"_off_{name}") for name in sums],
+        *[F.sum(f"_t_{name}").over(whole).alias(f"{name}_total") for name in sums])
+    if not groups:
+        offsets = F.broadcast(offsets)
     conds = [keyed["_bucket"] == offsets["_b"]] + [keyed[g].eqNullSafe(offsets[f"_g_{g}"]) for g in groups]
     joined = keyed.join(offsets, reduce(lambda a, b: a & b, conds), "inner")
     end = Window.currentRow if inclusive else -1
@@ -55,7 +63,8 @@ def running_totals(df: DataFrame, order_by: list[Column], sums: dict[str, Column
     return joined.select(
         *[F.col(c) for c in base_cols],
         *[(F.col(f"_off_{name}") + F.coalesce(F.sum(f"_v_{name}").over(inside), F.lit(0))).alias(name)
-          for name in sums])
+          for name in sums],
+        *[F.col(f"{name}_total") for name in sums if with_totals])
 
 
 def row_positions(df: DataFrame, order_by: list[Column], name: str = "position",
