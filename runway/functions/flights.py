@@ -65,7 +65,7 @@ def tag_to_boolean(c: str | Column) -> Column:
 
 def to_numeric(c: str | Column) -> Column:
     """Text to DOUBLE; anything that is not a number becomes NULL."""
-    return F.try_cast(_col(c).cast("string"), "double")
+    return _col(c).cast("string").try_cast("double")
 
 
 def blank_to_null(c: str | Column) -> Column:
