@@ -6,7 +6,7 @@ adds each bucket's offset (the totals of the buckets before it, a table of at mo
 ``buckets x groups`` rows) and runs the window only inside a bucket. Range buckets are balanced
 by sampling, so no task holds more than about ``rows / buckets`` rows, as long as no single order
 key is hot; callers aggregate identical keys first (``count`` them) and expand afterwards with
-``expand_counts``.
+``expand_counts``. The bucketed rows are checkpointed once, so every reader sees the same buckets.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runway.session import cut_lineage
+
 # Copies of one row expanded by a single task before the work is spread over the cluster.
 EXPAND_CHUNK = 1_000_000
 
@@ -46,6 +48,10 @@ def running_totals(df: DataFrame, order_by: list[Column], sums: dict[str, Column
              .withColumn("_bucket", F.spark_partition_id()))
     for name, expr in sums.items():
         keyed = keyed.withColumn(f"_v_{name}", expr)
+    # Range boundaries come from sampling, and the two readers below may be planned with different
+    # column pruning, so each could sample its own boundaries. Pinning the bucketed rows once in the
+    # shared checkpoint folder makes both see the same buckets (and cuts lineage for recovery).
+    keyed = cut_lineage(keyed)
     totals = keyed.groupBy(*groups, "_bucket").agg(
         *[F.sum(f"_v_{name}").alias(f"_t_{name}") for name in sums])
     before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
