@@ -6,9 +6,8 @@ Every feature is handled in the same scan by unpivoting to (feature, value) rows
 values sent to the driver; bin membership is then a native comparison expression.
 
 Spearman correlations use each pair's complete rows only, as a pairwise-deletion rank
-correlation must: rows are counted per (pair, x, y) value combination (combined map-side),
-average ranks come from running counts over each pair's distinct values (range-bucketed, never
-one task per pair), and the Pearson sums are one grouped aggregate.
+correlation must, without producing a row per pair and flight: ranks come from per-column value
+counts, and one pass over the rows sums the rank products of every pair.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from runway.operators.joins import bounded_broadcast
 from runway.operators.ordering import running_totals
 from runway.plans import features as FE
 from runway.plans.flights import unpivot
@@ -154,48 +154,76 @@ def information_value_ranking_from(woe: DataFrame, threshold: float = STRONG_IV,
 
 
 def spearman_matrix_from(table: DataFrame, columns: list[str] = SPEARMAN_COLUMNS) -> DataFrame:
-    """Pairwise-complete Spearman correlations, lower triangle with diagonal."""
+    """Pairwise-complete Spearman correlations, lower triangle with diagonal.
+
+    For a pair (a, b) only rows where both are non-NULL count, and ranks are taken within those
+    rows. The rank of a value x of column a among rows where b is non-NULL only needs counts
+    M(a, x, b): they come from one aggregate over (column, value) rows, and running sums over
+    each column's distinct values turn them into average ranks for every partner b at once.
+    Each column's rank table (one row per distinct value, one rank per partner) is joined back
+    to the rows by value, broadcast when its row count allows, and a single aggregate then sums
+    the rank products of all pairs. Sums and sums of squares of ranks follow from the counts.
+    """
     spark = table.sparkSession
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[: i + 1]]
-    entries = F.array(*[
-        F.when(F.col(a).isNotNull() & F.col(b).isNotNull(),
-               F.struct(F.lit(k).alias("p"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y")))
-        for k, (a, b) in enumerate(pairs)])
-    joint = (table.select(F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e"))
-             .groupBy(F.col("e.p").alias("p"), F.col("e.x").alias("x"), F.col("e.y").alias("y"))
-             .agg(F.count(F.lit(1)).cast("double").alias("c")))
-    joint = cut_lineage(joint)
-    ranks = {}
-    for side in ("x", "y"):
-        marg = joint.groupBy("p", F.col(side).alias("v")).agg(F.sum("c").alias("c"))
-        ranked = running_totals(marg, [F.col("v").asc()], {"below": F.col("c")}, ["p"], inclusive=False)
-        ranks[side] = ranked.select("p", F.col("v").alias(side),
-                                    (F.col("below") + (F.col("c") + 1) / 2).alias(f"r{side}"))
-    j = joint.join(ranks["x"], ["p", "x"]).join(ranks["y"], ["p", "y"])
-    sums = j.groupBy("p").agg(
-        F.sum("c").alias("n"), F.sum(F.col("c") * F.col("rx")).alias("sx"),
-        F.sum(F.col("c") * F.col("ry")).alias("sy"), F.sum(F.col("c") * F.col("rx") * F.col("rx")).alias("sxx"),
-        F.sum(F.col("c") * F.col("ry") * F.col("ry")).alias("syy"),
-        F.sum(F.col("c") * F.col("rx") * F.col("ry")).alias("sxy"),
-        F.count_distinct("x").alias("dx"), F.count_distinct("y").alias("dy"))
-    names = spark.createDataFrame([(k, a, b) for k, (a, b) in enumerate(pairs)], "p int, col_a string, col_b string")
-    n, sx, sy = F.col("n"), F.col("sx"), F.col("sy")
-    rho = (n * F.col("sxy") - sx * sy) / F.sqrt((n * F.col("sxx") - sx * sx) * (n * F.col("syy") - sy * sy))
-    valid = (n >= 2) & (F.col("dx") > 1) & (F.col("dy") > 1)
-    out = names.join(sums, "p", "left").select(
-        "p", "col_a", "col_b",
-        F.when(valid & (F.col("col_a") == F.col("col_b")), F.lit(1.0)).when(valid, rho).alias("rho"))
-    return out.orderBy("p").drop("p")
+    k = len(columns)
+    rows = table.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    flags = [F.col(c).isNotNull().cast("long").alias(f"_nn{j}") for j, c in enumerate(columns)]
+    long = unpivot(rows.select(*columns, *flags), [(c, F.col(c)) for c in columns], "a", "x",
+                   keep=[f"_nn{j}" for j in range(k)]).filter("x IS NOT NULL")
+    counts = long.groupBy("a", "x").agg(*[F.sum(f"_nn{j}").alias(f"m{j}") for j in range(k)])
+    below = running_totals(counts, [F.col("x").asc()], {f"b{j}": F.col(f"m{j}") for j in range(k)},
+                           ["a"], inclusive=False)
+    ranks = cut_lineage(below.select(
+        "a", "x", *[F.col(f"m{j}") for j in range(k)],
+        *[F.when(F.col(f"m{j}") > 0, F.col(f"b{j}") + (F.col(f"m{j}") + 1) / 2).alias(f"r{j}") for j in range(k)]))
+
+    # Per (a, b): rows in common, rank sum, rank square sum and distinct values of a among them.
+    per_pair = ranks.select("a", F.explode(F.array(*[
+        F.struct(F.lit(j).alias("jb"), F.col(f"m{j}").alias("m"), F.col(f"r{j}").alias("r")) for j in range(k)
+    ])).alias("e")).groupBy("a", F.col("e.jb").alias("jb")).agg(
+        F.sum("e.m").alias("n"), F.sum(F.col("e.m") * F.col("e.r")).alias("s"),
+        F.sum(F.col("e.m") * F.col("e.r") * F.col("e.r")).alias("ss"), F.count_if(F.col("e.m") > 0).alias("d"))
+    margins = {(r.a, r.jb): r for r in per_pair.collect()}
+
+    attached = rows
+    for j, c in enumerate(columns):
+        side = ranks.filter(F.col("a") == c).select(F.col("x").alias(f"_x{j}"),
+                                                     F.array(*[F.col(f"r{i}") for i in range(k)]).alias(f"_r{j}"))
+        attached = attached.join(bounded_broadcast(side), attached[c] == side[f"_x{j}"], "left").drop(f"_x{j}")
+    pairs = [(ia, ib) for ia in range(k) for ib in range(ia)]
+    cross = attached.agg(*[
+        F.sum(F.when(F.col(columns[ia]).isNotNull() & F.col(columns[ib]).isNotNull(),
+                     F.col(f"_r{ia}")[ib] * F.col(f"_r{ib}")[ia])).alias(f"x{ia}_{ib}")
+        for ia, ib in pairs]).first()
+
+    out = []
+    for ia, a in enumerate(columns):
+        for ib in range(ia + 1):
+            b = columns[ib]
+            ma, mb = margins.get((a, ib)), margins.get((b, ia))
+            n = ma.n if ma else 0
+            valid = bool(ma and mb and n >= 2 and ma.d > 1 and mb.d > 1)
+            if not valid:
+                rho = None
+            elif ia == ib:
+                rho = 1.0
+            else:
+                sxy = cross[f"x{ia}_{ib}"]
+                num = n * sxy - ma.s * mb.s
+                den = ((n * ma.ss - ma.s * ma.s) * (n * mb.ss - mb.s * mb.s)) ** 0.5
+                rho = float(num / den) if den > 0 else None
+            out.append((a, b, rho))
+    return spark.createDataFrame(out, "col_a string, col_b string, rho double")
 
 
 # ---------------------------------------------------------------- registered jobs
 
 def quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quantile_bins_from(FE.modelling_table(spark, data_dir))
+    return quantile_bins_from(cut_lineage(FE.modelling_table(spark, data_dir)))
 
 
 def weight_of_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weight_of_evidence_from(FE.modelling_table(spark, data_dir))
+    return weight_of_evidence_from(cut_lineage(FE.modelling_table(spark, data_dir)))
 
 
 def information_value_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,4 +231,4 @@ def information_value_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spearman_matrix_from(FE.modelling_table(spark, data_dir))
+    return spearman_matrix_from(cut_lineage(FE.modelling_table(spark, data_dir)))

@@ -16,6 +16,7 @@ from runway.functions.flights import round_half_even_int, tag_to_boolean
 from runway.operators.cleaning import blanks_to_null
 from runway.operators.joins import bounded_broadcast, insert_if_absent
 from runway.operators.ordering import row_positions
+from runway.session import cut_lineage
 from runway.sources import tables as T
 
 AIRPORT_ATTRIBUTES = ["iata_code", "airport", "city", "state", "latitude", "longitude"]
@@ -224,7 +225,9 @@ def gold_from_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame
     Reports that do not need ``fact_id`` should use ``fact_rows`` instead of ``fact_flights`` and
     skip the ordering that numbers the rows.
     """
-    silver = silver_from_sources(spark, data_dir)
+    # Silver is the layer every gold table reads; pin it once so the dimension lookups, their size
+    # checks and the fact all read stored rows instead of repeating the deduplication.
+    silver = cut_lineage(silver_from_sources(spark, data_dir))
     dim_airline = build_dim_airline(silver, T.airline_registry(spark, data_dir))
     return {
         "dim_date": build_dim_date(silver),
