@@ -172,19 +172,23 @@ def max_id(stored: DataFrame | None, column: str) -> int:
     return int(value) if value is not None else 0
 
 
-def fact_rows(silver: DataFrame, dim_airline: DataFrame) -> DataFrame:
+def fact_rows(silver: DataFrame, dim_airline: DataFrame | None) -> DataFrame:
     """Fact columns (all but ``fact_id``) for silver flights with a date, a tail number and both
     airports matched; repeats kept.
 
     ``airline_id`` is looked up by exact name (NULL when absent); the airline dimension is
-    broadcast after a row-count check. Delays are rounded half to even; the tag becomes boolean.
+    broadcast after a row-count check. Without a dimension the ids are left NULL (for reports
+    that never read them). Delays are rounded half to even; the tag becomes boolean.
     """
     rows = silver.filter(
         "flight_date IS NOT NULL AND tail_number IS NOT NULL "
         "AND iata_code_dep IS NOT NULL AND iata_code_arr IS NOT NULL")
-    airlines = bounded_broadcast(
-        dim_airline.select(F.col("name").alias("_airline_name"), F.col("airline_id").cast("long")))
-    rows = rows.join(airlines, rows["airline"] == airlines["_airline_name"], "left")
+    if dim_airline is None:
+        rows = rows.withColumn("airline_id", F.lit(None).cast("long"))
+    else:
+        airlines = bounded_broadcast(
+            dim_airline.select(F.col("name").alias("_airline_name"), F.col("airline_id").cast("long")))
+        rows = rows.join(airlines, rows["airline"] == airlines["_airline_name"], "left")
     return rows.select(
         F.col("flight_date").alias("flight_date_id"),
         "airline_id",
@@ -219,21 +223,65 @@ def build_fact_flights(silver: DataFrame, dim_airline: DataFrame, id_base: int =
     return number_fact_rows(fact_rows(silver, dim_airline), id_base)
 
 
-def gold_from_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """All five gold tables as lazy plans over the raw inputs (nothing is written).
+class GoldPlans:
+    """Lazy plans of the gold tables over the raw inputs; each table is built on first use.
 
-    Reports that do not need ``fact_id`` should use ``fact_rows`` instead of ``fact_flights`` and
-    skip the ordering that numbers the rows.
+    Silver is pinned once (checkpoint) because every gold table reads it. A report asks only for
+    the tables it needs, so the top-airports report never builds airline ids or fact ids.
     """
-    # Silver is the layer every gold table reads; pin it once so the dimension lookups, their size
-    # checks and the fact all read stored rows instead of repeating the deduplication.
-    silver = cut_lineage(silver_from_sources(spark, data_dir))
-    dim_airline = build_dim_airline(silver, T.airline_registry(spark, data_dir))
-    return {
-        "dim_date": build_dim_date(silver),
-        "dim_airline": dim_airline,
-        "dim_airport": build_dim_airport(silver),
-        "dim_plane": build_dim_plane(silver, T.plane_registry(spark, data_dir)),
-        "fact_flights": build_fact_flights(silver, dim_airline),
-        "fact_rows": fact_rows(silver, dim_airline),
-    }
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark, self.data_dir = spark, data_dir
+        self._built: dict[str, DataFrame] = {}
+
+    def _get(self, name: str, build) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = build()
+        return self._built[name]
+
+    @property
+    def silver(self) -> DataFrame:
+        return self._get("silver", lambda: cut_lineage(silver_from_sources(self.spark, self.data_dir)))
+
+    @property
+    def dim_date(self) -> DataFrame:
+        return self._get("dim_date", lambda: build_dim_date(self.silver))
+
+    @property
+    def dim_airline(self) -> DataFrame:
+        return self._get("dim_airline", lambda: build_dim_airline(
+            self.silver, T.airline_registry(self.spark, self.data_dir)))
+
+    @property
+    def dim_airport(self) -> DataFrame:
+        return self._get("dim_airport", lambda: build_dim_airport(self.silver))
+
+    @property
+    def dim_plane(self) -> DataFrame:
+        return self._get("dim_plane", lambda: build_dim_plane(self.silver, T.plane_registry(self.spark, self.data_dir)))
+
+    @property
+    def fact_rows(self) -> DataFrame:
+        """Fact rows without ``fact_id`` (airline ids looked up)."""
+        return self._get("fact_rows", lambda: fact_rows(self.silver, self.dim_airline))
+
+    @property
+    def fact_airports(self) -> DataFrame:
+        """Fact rows for airport and delay reports: no airline lookup and no ids."""
+        return self._get("fact_airports", lambda: fact_rows(self.silver, None))
+
+    @property
+    def fact_flights(self) -> DataFrame:
+        return self._get("fact_flights", lambda: number_fact_rows(self.fact_rows))
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: getattr(self, name) for name in GOLD_TABLES}
+
+
+def gold_from_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """All five gold tables as plans over the raw inputs (nothing is written), plus
+    ``fact_rows``, the fact without ids."""
+    gold = GoldPlans(spark, data_dir)
+    out = gold.tables()
+    out["fact_rows"] = gold.fact_rows
+    return out
