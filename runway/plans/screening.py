@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runway.operators.joins import bounded_broadcast
+from runway.operators.joins import BROADCAST_MAX_ROWS
 from runway.operators.ordering import running_totals
 from runway.plans import features as FE
 from runway.plans.flights import unpivot
@@ -189,7 +189,12 @@ def spearman_matrix_from(table: DataFrame, columns: list[str] = SPEARMAN_COLUMNS
     for j, c in enumerate(columns):
         side = ranks.filter(F.col("a") == c).select(F.col("x").alias(f"_x{j}"),
                                                      F.array(*[F.col(f"r{i}") for i in range(k)]).alias(f"_r{j}"))
-        attached = attached.join(bounded_broadcast(side), attached[c] == side[f"_x{j}"], "left").drop(f"_x{j}")
+        # The table has one row per distinct value of the column (known from the margins), so its
+        # size is checked without another job before it is broadcast.
+        own = margins.get((c, j))
+        if own is not None and own.d <= BROADCAST_MAX_ROWS:
+            side = F.broadcast(side)
+        attached = attached.join(side, attached[c] == side[f"_x{j}"], "left").drop(f"_x{j}")
     pairs = [(ia, ib) for ia in range(k) for ib in range(ia)]
     cross = attached.agg(*[
         F.sum(F.when(F.col(columns[ia]).isNotNull() & F.col(columns[ib]).isNotNull(),
