@@ -58,13 +58,20 @@ def ingest_flight_exports(flights: DataFrame, wh: Warehouse) -> DataFrame:
     wh.create_namespaces(("bronze",))
     staged = f"{wh.location('bronze')}/_exports/{uuid.uuid4().hex}"
     as_text(flights).write.mode("error").partitionBy(EXPORT_COLUMN).parquet(staged)
-    exports = [r[0] for r in flights.select(EXPORT_COLUMN).distinct().collect()]
+    # Rows stored per export, counted in one job over the written files (export names as text).
+    key = "spark.sql.sources.partitionColumnTypeInference.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        stored = {r[0]: r[1] for r in spark.read.parquet(staged).groupBy(EXPORT_COLUMN).count().collect()}
+    finally:
+        spark.conf.set(key, before)
     statuses = []
-    for name in sorted(e for e in exports if e is not None):
+    for name in sorted(stored):
         table = export_stem(name)
         try:
             wh.register_location("bronze", table, f"{staged}/{EXPORT_COLUMN}={_escape_partition_value(name)}")
-            statuses.append((table, wh.read("bronze", table).count(), "ok"))
+            statuses.append((table, stored[name], "ok"))
         except Exception:
             statuses.append((table, 0, "failed"))
     return spark.createDataFrame(statuses, STATUS_SCHEMA)

@@ -12,6 +12,8 @@ counts, and one pass over the rows sums the rank products of every pair.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -196,10 +198,13 @@ def spearman_matrix_from(table: DataFrame, columns: list[str] = SPEARMAN_COLUMNS
             side = F.broadcast(side)
         attached = attached.join(side, attached[c] == side[f"_x{j}"], "left").drop(f"_x{j}")
     pairs = [(ia, ib) for ia in range(k) for ib in range(ia)]
-    cross = attached.agg(*[
-        F.sum(F.when(F.col(columns[ia]).isNotNull() & F.col(columns[ib]).isNotNull(),
-                     F.col(f"_r{ia}")[ib] * F.col(f"_r{ib}")[ia])).alias(f"x{ia}_{ib}")
-        for ia, ib in pairs]).first()
+    # One vector per row holding every pair's rank product (0 where either value is missing),
+    # summed by a single vector aggregate.
+    products = F.array(*[
+        F.coalesce(F.col(f"_r{ia}")[ib] * F.col(f"_r{ib}")[ia], F.lit(0.0)) for ia, ib in pairs])
+    summed = attached.select(array_to_vector(products).alias("_p")).agg(Summarizer.sum(F.col("_p")).alias("s")).first()
+    sums = summed.s.toArray()
+    cross = {f"x{ia}_{ib}": float(sums[i]) for i, (ia, ib) in enumerate(pairs)}
 
     out = []
     for ia, a in enumerate(columns):
