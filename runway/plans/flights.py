@@ -277,3 +277,55 @@ BAD_DATE_ROWS_SQL = f"""
 SELECT source_file, flight_date AS raw_flight_date, {', '.join(c for c in T.FLIGHT_COLUMNS if c != 'flight_date')}
 FROM flight_records WHERE ({VALID_DATE_SQL}) IS NULL
 """
+
+
+def cancellation_rates_from(flights: DataFrame, cancelled: DataFrame) -> DataFrame:
+    """Per airline and flight month: flown, cancelled and diverted flights and their shares.
+
+    Rows repeated within or across exports count once; only valid ``yyyy-MM-dd`` dates and named
+    airlines count. Both sides are reduced to (airline, month) counts before they meet, so the
+    join is between two small aggregates.
+    """
+    def monthly(df: DataFrame, cols: list[str]) -> DataFrame:
+        distinct = df.select(*cols).dropDuplicates()
+        dated = distinct.withColumn("_d", parse_iso_date("flight_date")).filter("_d IS NOT NULL AND airline IS NOT NULL")
+        return dated.withColumn("month", F.date_format("_d", "yyyy-MM"))
+
+    flown = (monthly(flights, T.FLIGHT_COLUMNS).groupBy("airline", "month")
+             .agg(F.count(F.lit(1)).alias("flown")))
+    cols = [c for c in cancelled.columns]
+    off = (monthly(cancelled, cols).groupBy("airline", "month")
+           .agg(F.count_if(F.col("cancelled")).alias("cancelled"), F.count_if(F.col("diverted")).alias("diverted")))
+    both = flown.join(off, ["airline", "month"], "full").fillna(0, ["flown", "cancelled", "diverted"])
+    total = F.col("flown") + F.col("cancelled") + F.col("diverted")
+    return both.select("airline", "month", F.col("flown").cast("long"), F.col("cancelled").cast("long"),
+                       F.col("diverted").cast("long"),
+                       (F.col("cancelled") / total).cast("double").alias("cancel_rate"),
+                       (F.col("diverted") / total).cast("double").alias("divert_rate"))
+
+
+def cancellation_rate_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cancellation_rates_from(T.flight_records(spark, data_dir), T.cancelled_flights(spark, data_dir))
+
+
+CANCELLATION_RATE_BY_CARRIER_SQL = f"""
+WITH f AS (
+    SELECT airline, strftime(d, '%Y-%m') AS month, count(*) AS flown FROM (
+        SELECT DISTINCT {', '.join(T.FLIGHT_COLUMNS)} FROM flight_records) x,
+        LATERAL (SELECT {VALID_DATE_SQL} AS d)
+    WHERE d IS NOT NULL AND airline IS NOT NULL GROUP BY 1, 2
+),
+c AS (
+    SELECT airline, strftime(d, '%Y-%m') AS month, count(*) FILTER (WHERE cancelled) AS cancelled,
+           count(*) FILTER (WHERE diverted) AS diverted FROM (
+        SELECT DISTINCT * FROM cancelled_flights) x,
+        LATERAL (SELECT {VALID_DATE_SQL} AS d)
+    WHERE d IS NOT NULL AND airline IS NOT NULL GROUP BY 1, 2
+)
+SELECT coalesce(f.airline, c.airline) AS airline, coalesce(f.month, c.month) AS month,
+       CAST(coalesce(flown, 0) AS BIGINT) AS flown, CAST(coalesce(cancelled, 0) AS BIGINT) AS cancelled,
+       CAST(coalesce(diverted, 0) AS BIGINT) AS diverted,
+       coalesce(cancelled, 0) / (coalesce(flown, 0) + coalesce(cancelled, 0) + coalesce(diverted, 0)) AS cancel_rate,
+       coalesce(diverted, 0) / (coalesce(flown, 0) + coalesce(cancelled, 0) + coalesce(diverted, 0)) AS divert_rate
+FROM f FULL JOIN c ON f.airline = c.airline AND f.month = c.month
+"""

@@ -14,6 +14,7 @@ CASES = [
     ("delay_cause_means", FL.DELAY_CAUSE_MEANS_SQL),
     ("flight_date_parts", FL.FLIGHT_DATE_PARTS_SQL),
     ("airline_delay_ranking", FL.AIRLINE_DELAY_RANKING_SQL),
+    ("cancellation_rate_by_carrier", FL.CANCELLATION_RATE_BY_CARRIER_SQL),
 ]
 
 
