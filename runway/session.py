@@ -66,12 +66,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, uniquely named folder for tables written by one run of a job."""
+def work_root(spark: SparkSession) -> str:
+    """The shared folder jobs write their own tables under (``runway.work.dir`` or beside checkpoints)."""
     base = spark.conf.get(WORK_DIR_CONF, None)
     if not base:
         base = os.path.join(checkpoint_dir(spark).rstrip("/"), "runway-work")
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    return base.rstrip("/")
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh, uniquely named folder for tables written by one run of a job."""
+    return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
