@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runway.session import cut_lineage
+from runway.llm.columns import written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,18 +15,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours and then the label of that label, so labels cross long chains in few rounds. Labels
     are combined before the shuffle, so a hub costs one row per task.
     """
-    edges = cut_lineage(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-                        .filter("a <> b").distinct())
-    labels = cut_lineage(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near"))
-                         .select("node", F.least("node", "near").alias("component")))
+    edges = written(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+                    .filter("a <> b").distinct(), "links")
+    labels = written(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near"))
+                     .select("node", F.least("node", "near").alias("component")), "labels")
     while True:
         heard = (edges.join(labels, edges["b"] == labels["node"]).groupBy(F.col("a").alias("node"))
                  .agg(F.min("component").alias("heard")))
-        taken = cut_lineage(labels.join(heard, "node").select(
-            "node", F.col("component").alias("before"), F.least("component", "heard").alias("component")))
+        taken = written(labels.join(heard, "node").select(
+            "node", F.col("component").alias("before"), F.least("component", "heard").alias("component")), "labels")
         parents = taken.select(F.col("node").alias("parent"), F.col("component").alias("above"))
-        after = cut_lineage(taken.join(parents, taken["component"] == parents["parent"])
-                            .select("node", "before", F.col("above").alias("component")))
+        after = written(taken.join(parents, taken["component"] == parents["parent"])
+                        .select("node", "before", F.col("above").alias("component")), "labels")
         labels = after.select("node", "component")
         if after.filter("before <> component").isEmpty():
             return labels
