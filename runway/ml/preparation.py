@@ -72,6 +72,17 @@ def _yj_psi(x, lam):
     return F.when(x >= 0, pos).otherwise(neg)
 
 
+def _yj_centred(x, lam, centre):
+    """The transform up to a shift, divided by exp(lam * centre) where a centre is given.
+
+    ``centre`` is the mean of log(1 + x) of a column without negative values. Around it the
+    transform of narrow columns far from zero, such as air pressure, keeps all its digits.
+    """
+    away = F.log1p(x) - centre
+    near = F.when(F.abs(lam) < 1e-12, away).otherwise(F.expm1(lam * away) / lam)
+    return F.when(centre.isNotNull(), near).otherwise(_yj_psi(x, lam))
+
+
 def fit_yeo_johnson(train: DataFrame, cols: list[str]) -> dict[str, tuple[float, float, float]]:
     """(lambda, mean, std) per column, lambda maximising the Yeo-Johnson log-likelihood.
 
@@ -85,10 +96,10 @@ def fit_yeo_johnson(train: DataFrame, cols: list[str]) -> dict[str, tuple[float,
     long = unpivot(train, [(c, F.col(c).cast("double")) for c in cols], "feature", "x").filter("x IS NOT NULL")
     counts = long.groupBy("feature", "x").agg(F.count(F.lit(1)).cast("double").alias("w")).cache()
     try:
-        base = {r.feature: (r.n, r.sl, r.var) for r in counts.groupBy("feature").agg(
+        base = {r.feature: (r.n, r.sl, r.var, r.centre) for r in counts.groupBy("feature").agg(
             F.sum("w").alias("n"), F.sum(F.col("w") * F.signum("x") * F.log1p(F.abs("x"))).alias("sl"),
-            (F.sum(F.col("w") * F.col("x") * F.col("x")) / F.sum("w")
-             - F.pow(F.sum(F.col("w") * F.col("x")) / F.sum("w"), 2)).alias("var")).collect()}
+            (F.max("x") - F.min("x")).alias("var"),
+            F.when(F.min("x") >= 0, F.sum(F.col("w") * F.log1p("x")) / F.sum("w")).alias("centre")).collect()}
         spark = train.sparkSession
         lo, hi = YJ_BOUNDS
         centre = {c: 0.0 for c in cols}
@@ -101,25 +112,25 @@ def fit_yeo_johnson(train: DataFrame, cols: list[str]) -> dict[str, tuple[float,
                 for i in range(YJ_GRID):
                     lam = centre[c] - width[c] + i * step
                     if lo - 1e-12 <= lam <= hi + 1e-12:
-                        grid_rows.append((c, float(min(max(lam, lo), hi))))
-            grid = F.broadcast(spark.createDataFrame(grid_rows, "feature string, lam double"))
-            psi = _yj_psi(F.col("x"), F.col("lam"))
+                        grid_rows.append((c, float(min(max(lam, lo), hi)), base[c][3]))
+            grid = F.broadcast(spark.createDataFrame(grid_rows, "feature string, lam double, centre double"))
+            psi = _yj_centred(F.col("x"), F.col("lam"), F.col("centre"))
             stats = (counts.join(grid, "feature")
                      .groupBy("feature", "lam")
                      .agg(F.sum("w").alias("n"), F.sum(F.col("w") * psi).alias("s1"),
                           F.sum(F.col("w") * psi * psi).alias("s2")))
             best: dict[str, tuple[float, float]] = {}
             for r in stats.collect():
-                n, sl, _ = base[r.feature]
+                n, sl, _, centre_log = base[r.feature]
                 var = r.s2 / n - (r.s1 / n) ** 2
-                ll = -np.inf if var <= 0 else -(n / 2) * np.log(var) + (r.lam - 1) * sl
+                ll = -np.inf if var <= 0 else -(n / 2) * (np.log(var) + 2 * r.lam * (centre_log or 0)) + (r.lam - 1) * sl
                 cur = best.get(r.feature)
                 if cur is None or ll > cur[1] or (ll == cur[1] and r.lam < cur[0]):
                     best[r.feature] = (r.lam, ll)
             for c in live:
                 centre[c] = best[c][0]
                 width[c] = 2 * width[c] / (YJ_GRID - 1)
-        lambdas = {c: (1.0 if base.get(c, (0, 0, 0))[2] <= 0 else centre[c]) for c in cols}
+        lambdas = {c: (1.0 if base.get(c, (0, 0, 0, 0))[2] <= 0 else centre[c]) for c in cols}
         lam_rows = spark.createDataFrame([(c, float(lambdas[c])) for c in cols], "feature string, lam double")
         final = (counts.join(F.broadcast(lam_rows), "feature").withColumn("psi", _yj_psi(F.col("x"), F.col("lam")))
                  .groupBy("feature").agg(F.sum("w").alias("n"), F.sum(F.col("w") * F.col("psi")).alias("s1")))

@@ -1,25 +1,15 @@
 """Join operators.
 
-Broadcasting is only ever decided behind a size check: ``bounded_broadcast`` counts the small
-side first (a cheap metadata count for a stored dimension) and falls back to a shuffle join,
-which adaptive execution may still turn into a broadcast once it has measured the real size.
+No side is forced to be broadcast: Spark chooses from the sizes it knows, and adaptive execution
+chooses again from those it has measured.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from runway.operators.cleaning import require_columns
 
-# Row bound under which a dimension is shipped to every task instead of shuffling the fact side.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
 
 def suffix_columns(df: DataFrame, suffix: str) -> DataFrame:
     """Append ``suffix`` to every column name, keys included."""
@@ -30,7 +20,7 @@ def merge_frames(left: DataFrame, right: DataFrame, *, on: str | list[str] | Non
                  left_on: str | list[str] | None = None, right_on: str | list[str] | None = None,
                  how: str = "inner", left_drop: list[str] | None = None,
                  right_drop: list[str] | None = None, suffix: str = "_dep",
-                 null_keys_match: bool = True, broadcast_right: bool = False) -> DataFrame:
+                 null_keys_match: bool = True) -> DataFrame:
     """Join two frames the way a data-frame merge does.
 
     The listed columns are dropped first (an unknown name raises), every right column then gets
@@ -53,8 +43,6 @@ def merge_frames(left: DataFrame, right: DataFrame, *, on: str | list[str] | Non
     require_columns(left, lkeys)
     require_columns(right, rkeys)
     right = suffix_columns(right, suffix)
-    if broadcast_right:
-        right = bounded_broadcast(right)
     conds: list[Column] = []
     for lk, rk in zip(lkeys, rkeys):
         lcol, rcol = left[lk], right[f"{rk}{suffix}"]

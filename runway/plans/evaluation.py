@@ -130,7 +130,7 @@ def pr_curve_from(scores: DataFrame) -> DataFrame:
 def average_precision_from(scores: DataFrame) -> DataFrame:
     """Sum over scores of (recall gain) x precision, descending; no interpolation."""
     steps = score_steps(scores)
-    gain = F.col("pos") / F.col("p_total") * (F.col("tp") / (F.col("tp") + F.col("fp")))
+    gain = F.try_divide("pos", "p_total") * (F.col("tp") / (F.col("tp") + F.col("fp")))
     per_group = steps.groupBy(*GROUP).agg(F.sum(gain).alias("_ap"), F.first("p_total").alias("_p"))
     return per_group.select(*GROUP, F.when(F.col("_p") > 0, F.col("_ap")).cast("double").alias("average_precision"))
 
@@ -189,7 +189,7 @@ def evaluation_summary_from(scores: DataFrame) -> DataFrame:
     steps = score_steps(scores)
     curve = steps.groupBy(*GROUP).agg(
         F.sum(F.col("pos") * (F.col("n_total") - F.col("fp") + 0.5 * F.col("neg"))).alias("_w"),
-        F.sum(F.col("pos") / F.col("p_total") * (F.col("tp") / (F.col("tp") + F.col("fp")))).alias("_ap"),
+        F.sum(F.try_divide("pos", "p_total") * (F.col("tp") / (F.col("tp") + F.col("fp")))).alias("_ap"),
         F.first("p_total").alias("_p"), F.first("n_total").alias("_n"))
     curve = curve.select(
         *GROUP,

@@ -17,7 +17,6 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runway.operators.joins import bounded_broadcast
 from runway.operators.ordering import expand_counts, running_totals
 from runway.plans.warehouse import silver_from_sources
 from runway.plans.weather import clean_weather
@@ -30,14 +29,12 @@ NUMERIC_FEATURES = INTEGER_FEATURES + WEATHER_FEATURES
 MODEL_COLUMNS = STRING_FEATURES + NUMERIC_FEATURES + ["label"]
 LABEL = "label"
 SPLIT = "split"
-# Weather rows broadcast to every task at most (airports x days); beyond it the join shuffles.
-WEATHER_BROADCAST_ROWS = 5_000_000
 
 
 def modelling_table_from(silver: DataFrame, weather: DataFrame) -> DataFrame:
     """One row per silver flight with a date: attributes, date parts, weather at both ends, label."""
     flights = silver.filter("flight_date IS NOT NULL")
-    wx = bounded_broadcast(weather.select("airport_id", "time", *T.WEATHER_MEASURES), WEATHER_BROADCAST_ROWS)
+    wx = weather.select("airport_id", "time", *T.WEATHER_MEASURES)
     out = flights
     for end, key in (("dep", "dep_airport"), ("arr", "arr_airport")):
         side = wx.select(F.col("airport_id").alias(f"_a_{end}"), F.col("time").alias(f"_t_{end}"),

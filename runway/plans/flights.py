@@ -300,8 +300,8 @@ def cancellation_rates_from(flights: DataFrame, cancelled: DataFrame) -> DataFra
     total = F.col("flown") + F.col("cancelled") + F.col("diverted")
     return both.select("airline", "month", F.col("flown").cast("long"), F.col("cancelled").cast("long"),
                        F.col("diverted").cast("long"),
-                       (F.col("cancelled") / total).cast("double").alias("cancel_rate"),
-                       (F.col("diverted") / total).cast("double").alias("divert_rate"))
+                       F.try_divide("cancelled", total).cast("double").alias("cancel_rate"),
+                       F.try_divide("diverted", total).cast("double").alias("divert_rate"))
 
 
 def cancellation_rate_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:

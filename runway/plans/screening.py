@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runway.operators.joins import BROADCAST_MAX_ROWS
 from runway.operators.ordering import running_totals
 from runway.plans import features as FE
 from runway.plans.flights import unpivot
@@ -23,6 +22,8 @@ from runway.session import cut_lineage
 
 BINS = 10
 ALPHA = 1.0
+# Size up to which one column's rank table is sent to every task.
+RANK_TABLE_BYTES = 32 << 20
 STRONG_IV = 0.3
 TOP_FEATURES = 10
 SPEARMAN_COLUMNS = FE.NUMERIC_FEATURES + [FE.LABEL]
@@ -42,17 +43,15 @@ def bin_definitions(table: DataFrame, columns: list[str], bins: int = BINS,
     with fewer than ``2 bins`` values uses ``max(2, n // 2)`` bins.
     """
     long = unpivot(table, [(c, F.col(c).cast("double")) for c in columns], "feature", "value").filter("value IS NOT NULL")
-    probs = [k / bins for k in range(bins + 1)]
-    stats = long.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct("value").alias("d"),
-        F.percentile("value", probs).alias("q")).collect()
+    counts = cut_lineage(long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("c")))
+    stats = counts.groupBy("feature").agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("d")).collect()
+    wanted = {r.feature: max(2, r.n // 2) if shrink_small and r.n < 2 * bins else bins for r in stats}
+    quantiles = _exact_quantiles(counts, {r.feature: (r.n, wanted[r.feature]) for r in stats if r.d > wanted[r.feature]})
     out: dict[str, list[tuple[float, float]]] = {}
     few: list[str] = []
     for r in stats:
-        k = max(2, r.n // 2) if shrink_small and r.n < 2 * bins else bins
-        if r.d > k:
-            q = r.q if k == bins else _exact_quantiles(table, r.feature, k)
-            edges = sorted(set(q))
+        if r.feature in quantiles:
+            edges = sorted(set(quantiles[r.feature]))
             out[r.feature] = [(edges[i], edges[i + 1]) for i in range(len(edges) - 1)] or [(edges[0], edges[0])]
         else:
             few.append(r.feature)
@@ -64,9 +63,29 @@ def bin_definitions(table: DataFrame, columns: list[str], bins: int = BINS,
     return {c: out[c] for c in columns if c in out}
 
 
-def _exact_quantiles(table: DataFrame, column: str, k: int) -> list[float]:
-    probs = [i / k for i in range(k + 1)]
-    return table.agg(F.percentile(F.col(column).cast("double"), probs)).first()[0]
+def _exact_quantiles(counts: DataFrame, wanted: dict[str, tuple[int, int]]) -> dict[str, list[float]]:
+    """Quantile edges per column from its value counts; ``wanted`` gives its rows and bins.
+
+    Edge k lies at position k (n - 1) / bins of the sorted values, between the two values around
+    it. Positions are whole numbers and a remainder, so no edge is off by a rounding error.
+    """
+    if not wanted:
+        return {}
+    places = [(c, at) for c, (n, k) in wanted.items() for i in range(k + 1)
+              for at in {i * (n - 1) // k, min(n - 1, i * (n - 1) // k + 1)}]
+    spark = counts.sparkSession
+    upto = running_totals(counts.filter(F.col("feature").isin(*wanted)), [F.col("value").asc()], {"upto": F.col("c")}, ["feature"])
+    sought = F.broadcast(spark.createDataFrame(sorted(set(places)), "column string, at long"))
+    found = upto.join(sought, (upto["feature"] == sought["column"]) & (F.col("at") < F.col("upto")) & (F.col("at") >= F.col("upto") - F.col("c")))
+    value = {(r["column"], r["at"]): r["value"] for r in found.select("column", "at", "value").collect()}
+    out = {}
+    for c, (n, k) in wanted.items():
+        out[c] = []
+        for i in range(k + 1):
+            at, rest = divmod(i * (n - 1), k)
+            low, high = value[c, at], value[c, min(n - 1, at + 1)]
+            out[c].append(low + (high - low) * rest / k if rest else low)
+    return out
 
 
 def bin_index(value: Column, bounds: list[tuple[float, float]]) -> Column:
@@ -124,13 +143,17 @@ def _woe_categories(labelled: DataFrame, strings: list[str]) -> DataFrame:
                          F.lit(None).cast("double").alias("upper"), "good", "bad")
 
 
-def weight_of_evidence_from(table: DataFrame, bins: int = BINS, alpha: float = ALPHA) -> DataFrame:
-    """WoE and IV per bin of every feature; label 1 is 'bad', 0 'good'."""
+def weight_of_evidence_from(table: DataFrame, bins: int = BINS, alpha: float = ALPHA,
+                            shrink_small: bool = False) -> DataFrame:
+    """WoE and IV per bin of every feature; label 1 is 'bad', 0 'good'.
+
+    ``shrink_small`` uses fewer bins for columns with few values, as the ranking of features does.
+    """
     labelled = table.filter(F.col(FE.LABEL).isNotNull())
     numeric = _numeric_columns(table)
     strings = [f.name for f in table.schema.fields if f.dataType.typeName() == "string" and f.name != FE.SPLIT]
     parts = []
-    defs = bin_definitions(labelled, numeric, bins, shrink_small=True) if numeric else {}
+    defs = bin_definitions(labelled, numeric, bins, shrink_small) if numeric else {}
     if defs:
         parts.append(_woe_numeric(labelled, defs))
     if strings:
@@ -192,7 +215,7 @@ def spearman_matrix_from(table: DataFrame, columns: list[str] = SPEARMAN_COLUMNS
         # The table has one row per distinct value of the column (known from the margins), so its
         # size is checked without another job before it is broadcast.
         own = margins.get((c, j))
-        if own is not None and own.d <= BROADCAST_MAX_ROWS:
+        if own is not None and own.d * k * 8 <= RANK_TABLE_BYTES:
             side = F.broadcast(side)
         attached = attached.join(side, attached[c] == side[f"_x{j}"], "left").drop(f"_x{j}")
     pairs = [(ia, ib) for ia in range(k) for ib in range(ia)]
@@ -232,7 +255,8 @@ def weight_of_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def information_value_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    return information_value_ranking_from(weight_of_evidence(spark, data_dir))
+    table = cut_lineage(FE.modelling_table(spark, data_dir))
+    return information_value_ranking_from(weight_of_evidence_from(table, shrink_small=True))
 
 
 def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from runway.functions.dates import iso_week, parse_iso_date, weekday_abbreviation
 from runway.functions.flights import round_half_even_int, tag_to_boolean
 from runway.operators.cleaning import blanks_to_null
-from runway.operators.joins import bounded_broadcast, insert_if_absent
+from runway.operators.joins import insert_if_absent
 from runway.operators.ordering import row_positions
 from runway.session import cut_lineage
 from runway.sources import tables as T
@@ -74,7 +74,7 @@ def enrich_with_airports(flights: DataFrame, airports: DataFrame) -> DataFrame:
     unknown code yields NULL attributes. The airport list is a small dimension, broadcast
     after a row-count check.
     """
-    small = bounded_broadcast(airports)
+    small = (airports)
     out = flights
     for end, key in (("dep", "dep_airport"), ("arr", "arr_airport")):
         side = small.select(*[F.col(a).alias(f"{a}_{end}") for a in AIRPORT_ATTRIBUTES])
@@ -186,7 +186,7 @@ def fact_rows(silver: DataFrame, dim_airline: DataFrame | None) -> DataFrame:
     if dim_airline is None:
         rows = rows.withColumn("airline_id", F.lit(None).cast("long"))
     else:
-        airlines = bounded_broadcast(
+        airlines = (
             dim_airline.select(F.col("name").alias("_airline_name"), F.col("airline_id").cast("long")))
         rows = rows.join(airlines, rows["airline"] == airlines["_airline_name"], "left")
     return rows.select(

@@ -1,5 +1,5 @@
 import pytest
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 
 from runway.plans import airports as AP
 from runway.plans import weather as WX

@@ -1,5 +1,5 @@
 import pytest
-from conftest import assert_same_rows, duckdb_rows
+from comparing import assert_same_rows, duckdb_rows
 
 from runway.plans import features as FE
 

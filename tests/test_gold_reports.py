@@ -1,4 +1,4 @@
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 
 from runway.plans import gold_reports as G
 from runway.plans import warehouse as W

@@ -1,7 +1,7 @@
 import tempfile
 
 import pytest
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 
 from runway.plans import loads as L
 from runway.plans import warehouse as W
