@@ -200,7 +200,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, curves
         def packed(side: DataFrame, size: int) -> DataFrame:
             blocks = -(-size // BLOCK_ROWS) or 1
             ordered = side.repartitionByRange(blocks, "key", "id").sortWithinPartitions("key", "id").drop("key")
-            return cut_lineage(_blocks(ordered, id_type, BLOCK_ROWS)).coalesce(blocks)
+            # Few full blocks: each one adds up to k rows for every query.
+            return cut_lineage(_blocks(ordered.coalesce(blocks), id_type, BLOCK_ROWS))
 
         asked = packed(queries, counts["queries"]).select(
             F.col("ids").alias("q_ids"), F.col("floors").alias("q_floors"), F.col("vectors").alias("q_vectors"))
