@@ -199,13 +199,14 @@ CATEGORICAL_TYPES = ("onehot", "ordinal", None)
 
 def fit_preparation(train: DataFrame, numeric: list[str], categorical: list[str],
                     numeric_type: str | None = "standard", categorical_type: str | None = "onehot",
-                    fill: str = "mean", use_pca: bool = False, n_components: int | None = None,
+                    fill: str | None = "mean", use_pca: bool = False, n_components: int | None = None,
                     passthrough: list[str] | None = None, output_col: str = "features") -> Preparation:
     """Fit imputation, scaling, encoding (and optionally principal components) on ``train``.
 
     The vector holds the numeric block first (or its components), then the categorical block
     (one-hot slots or ordinal codes) feature by feature, then ``passthrough`` columns. Unknown
-    options raise ``ValueError``.
+    options raise ``ValueError``. With ``fill=None`` nothing is imputed: a missing number stays
+    missing (NaN in the vector), a missing category gets no one-hot slot or the code -1.
     """
     if numeric_type not in NUMERIC_TYPES:
         raise ValueError(f"numeric_type must be one of {NUMERIC_TYPES}")
@@ -218,8 +219,9 @@ def fit_preparation(train: DataFrame, numeric: list[str], categorical: list[str]
     num_out = [f"__num_{c}" for c in numeric]
 
     if numeric:
-        fills = fit_fill_values(train, numeric, fill)
-        fills = {c: (0.0 if v is None else v) for c, v in fills.items()}
+        fills = fit_fill_values(train, numeric, fill) if fill else dict.fromkeys(numeric)
+        if fill:
+            fills = {c: (0.0 if v is None else v) for c, v in fills.items()}
         stats["fill"] = fills
         filled = {c: f"coalesce(CAST({quoted(c)} AS DOUBLE), {sql_double(fills[c])})" for c in numeric}
         if numeric_type == "standard":
@@ -227,14 +229,14 @@ def fit_preparation(train: DataFrame, numeric: list[str], categorical: list[str]
             stats["center"], stats["scale"] = centers, scales
             for c, o in zip(numeric, num_out):
                 s = scales[c] or 0.0
-                exprs.append(f"CASE WHEN {sql_double(s)} = 0 THEN 0.0D ELSE ({filled[c]} - {sql_double(centers[c])}) "
+                exprs.append(f"CASE WHEN {filled[c]} IS NULL THEN NULL WHEN {sql_double(s)} = 0 THEN 0.0D ELSE ({filled[c]} - {sql_double(centers[c])}) "
                              f"/ {sql_double(s)} END AS {quoted(o)}")
         elif numeric_type == "minmax":
             lows, highs = fit_minmax(train, numeric)
             stats["min"], stats["max"] = lows, highs
             for c, o in zip(numeric, num_out):
                 lo, hi = lows[c] or 0.0, highs[c] or 0.0
-                exprs.append(f"CASE WHEN {sql_double(hi)} = {sql_double(lo)} THEN 0.0D ELSE ({filled[c]} - {sql_double(lo)}) "
+                exprs.append(f"CASE WHEN {filled[c]} IS NULL THEN NULL WHEN {sql_double(hi)} = {sql_double(lo)} THEN 0.0D ELSE ({filled[c]} - {sql_double(lo)}) "
                              f"/ ({sql_double(hi)} - {sql_double(lo)}) END AS {quoted(o)}")
         elif numeric_type == "yeo_johnson":
             imputed = train.select(*[F.expr(filled[c]).alias(c) for c in numeric])
@@ -242,7 +244,7 @@ def fit_preparation(train: DataFrame, numeric: list[str], categorical: list[str]
             stats["yeo_johnson"] = yj
             for c, o in zip(numeric, num_out):
                 lam, m, s = yj[c]
-                exprs.append(f"CASE WHEN {sql_double(s)} = 0 THEN 0.0D ELSE ({yeo_johnson_sql(filled[c], lam)} - "
+                exprs.append(f"CASE WHEN {filled[c]} IS NULL THEN NULL WHEN {sql_double(s)} = 0 THEN 0.0D ELSE ({yeo_johnson_sql(filled[c], lam)} - "
                              f"{sql_double(m)}) / {sql_double(s)} END AS {quoted(o)}")
         else:
             for c, o in zip(numeric, num_out):
@@ -250,7 +252,7 @@ def fit_preparation(train: DataFrame, numeric: list[str], categorical: list[str]
 
     cat_filled = [f"__cat_{c}" for c in categorical]
     if categorical:
-        modes = fit_modes(train, categorical)
+        modes = fit_modes(train, categorical) if fill else dict.fromkeys(categorical)
         stats["mode"] = modes
         for c, o in zip(categorical, cat_filled):
             exprs.append(f"coalesce({quoted(c)}, {sql_string(modes[c])}) AS {quoted(o)}")

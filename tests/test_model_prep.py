@@ -99,3 +99,19 @@ def test_feature_set_export_roundtrip(spark, small_dir):
     layout = MP.preprocess_auto(spark, small_dir).count()
     assert set(out) == {"train", "dev", "test"}
     assert all(r.width == layout for r in out.values())
+
+
+def test_missing_values_can_stay_missing(spark):
+    import math
+
+    from pyspark.ml.functions import vector_to_array
+
+    from runway.ml.preparation import fit_preparation
+    train = spark.createDataFrame([(1.0, 5.0, "a"), (3.0, 5.0, "b"), (None, None, None)], "x double, same double, c string")
+    seen = {}
+    for kind in ("onehot", "ordinal"):
+        prep = fit_preparation(train, ["x", "same"], ["c"], "minmax", kind, fill=None)
+        rows = prep.transform(train).select(vector_to_array("features").alias("v")).collect()
+        seen[kind] = [[None if math.isnan(v) else v for v in r.v] for r in rows]
+    assert seen["onehot"] == [[0, 0, 1, 0], [1, 0, 0, 1], [None, None, 0, 0]]
+    assert seen["ordinal"] == [[0, 0, 0], [1, 0, 1], [None, None, -1]]
