@@ -8,6 +8,7 @@ rows), and dimensions only ever append keys they lack.
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,7 +53,8 @@ def ingest_flight_exports(flights: DataFrame, wh: Warehouse) -> DataFrame:
 
     All exports are written in one pass, partitioned by export, under a fresh folder of the
     bronze layer; each export's table is then pointed at its folder, replacing the previous
-    table. A failing export is reported as 'failed' and the others still load.
+    table. A failing export is reported as 'failed' and the others still load; so are exports
+    from different folders that would share a table name.
     """
     spark = flights.sparkSession
     wh.create_namespaces(("bronze",))
@@ -66,9 +68,12 @@ def ingest_flight_exports(flights: DataFrame, wh: Warehouse) -> DataFrame:
         stored = {r[0]: r[1] for r in spark.read.parquet(staged).groupBy(EXPORT_COLUMN).count().collect()}
     finally:
         spark.conf.set(key, before)
-    statuses = []
+    statuses, stems = [], Counter(map(export_stem, stored))
     for name in sorted(stored):
         table = export_stem(name)
+        if stems[table] > 1:
+            statuses.append((table, 0, "failed"))
+            continue
         try:
             wh.register_location("bronze", table, f"{staged}/{EXPORT_COLUMN}={_escape_partition_value(name)}")
             statuses.append((table, stored[name], "ok"))

@@ -102,3 +102,9 @@ def test_fact_rounds_half_to_even(spark):
     from runway.functions.flights import round_half_even_int
     df = spark.createDataFrame([(2.5,), (3.5,), (-2.5,), (2.7,)], "x double")
     assert [r[0] for r in df.select(round_half_even_int("x")).collect()] == [2, 4, -2, 3]
+
+
+def test_exports_sharing_a_table_name_fail(spark, tmp_path):
+    flights = spark.createDataFrame([("jan/flights.csv", "a"), ("feb/flights.csv", "b"), ("mar.csv", "c")], "source_file string, airline string")
+    report = L.ingest_flight_exports(flights, Warehouse(spark, str(tmp_path), prefix="clash_")).collect()
+    assert sorted(map(tuple, report)) == [("flights", 0, "failed"), ("flights", 0, "failed"), ("mar", 1, "ok")]
