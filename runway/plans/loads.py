@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from collections import Counter
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,21 +18,13 @@ from pyspark.sql.types import BooleanType
 
 from runway.functions.dates import WEEKDAY_ABBREVIATIONS
 from runway.plans import warehouse as W
-from runway.session import work_dir
+from runway.session import cut_lineage, work_dir
 from runway.sources import tables as T
 from runway.sources.store import Warehouse
 
 EXPORT_COLUMN = "source_file"
 STATUS_SCHEMA = "table_name string, row_count bigint, status string"
 
-# Spark's escaping of partition values in folder names: these characters become %XX.
-_PATH_ESCAPES = set('"#%\'*/:=?\\\x7f{[]^') | {chr(i) for i in range(32)}
-
-
-def _escape_partition_value(value: str) -> str:
-    return "".join(f"%{ord(ch):02X}" if ch in _PATH_ESCAPES else ch for ch in value)
-
-
 def export_stem(file_name: str) -> str:
     """Table name of an export: its file name without folder and extension."""
     base = file_name.rsplit("/", 1)[-1]
@@ -48,38 +41,52 @@ def as_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def _write_exports(rows: DataFrame, folder: str) -> dict[str, tuple[str, int]]:
+    """Write rows in one pass, partitioned by export: the folder and row count of each export."""
+    rows.write.mode("error").partitionBy(EXPORT_COLUMN).parquet(folder)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    found = (stored.select(EXPORT_COLUMN, F.input_file_name().alias("file")).groupBy(EXPORT_COLUMN)
+             .agg(F.min("file").alias("file"), F.count("*").alias("n")).collect())
+    return {r[EXPORT_COLUMN]: (unquote(r["file"].rsplit("/", 1)[0]), r["n"]) for r in found}
+
+
+def _land_exports(rows: DataFrame, folder: str) -> dict[str, tuple[str, int] | None]:
+    """All exports in one pass; if that fails, one by one, with None for those that cannot be written."""
+    try:
+        return dict(_write_exports(rows, f"{folder}/all"))
+    except Exception:
+        names = sorted(r[0] for r in rows.select(EXPORT_COLUMN).distinct().collect())
+    landed: dict[str, tuple[str, int] | None] = {}
+    for i, name in enumerate(names):
+        try:
+            landed[name] = _write_exports(rows.filter(F.col(EXPORT_COLUMN) == name), f"{folder}/{i}")[name]
+        except Exception:
+            landed[name] = None
+    return landed
+
+
 def ingest_flight_exports(flights: DataFrame, wh: Warehouse) -> DataFrame:
     """Land each export (distinct ``source_file``) as its own all-text bronze table.
 
-    All exports are written in one pass, partitioned by export, under a fresh folder of the
-    bronze layer; each export's table is then pointed at its folder, replacing the previous
-    table. A failing export is reported as 'failed' and the others still load; so are exports
-    from different folders that would share a table name.
+    The exports are written under a fresh folder of the bronze layer; each export's table is then
+    pointed at its folder, replacing the previous table. A failing export is reported as 'failed'
+    and the others still load; so are exports from different folders that would share a table name.
     """
-    spark = flights.sparkSession
     wh.create_namespaces(("bronze",))
-    staged = f"{wh.location('bronze')}/_exports/{uuid.uuid4().hex}"
-    as_text(flights).write.mode("error").partitionBy(EXPORT_COLUMN).parquet(staged)
-    # Rows stored per export, counted in one job over the written files (export names as text).
-    key = "spark.sql.sources.partitionColumnTypeInference.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "false")
-    try:
-        stored = {r[0]: r[1] for r in spark.read.parquet(staged).groupBy(EXPORT_COLUMN).count().collect()}
-    finally:
-        spark.conf.set(key, before)
-    statuses, stems = [], Counter(map(export_stem, stored))
-    for name in sorted(stored):
+    landed = _land_exports(as_text(flights), f"{wh.location('bronze')}/_exports/{uuid.uuid4().hex}")
+    statuses, stems = [], Counter(map(export_stem, landed))
+    for name in sorted(landed):
         table = export_stem(name)
-        if stems[table] > 1:
+        if landed[name] is None or stems[table] > 1:
             statuses.append((table, 0, "failed"))
             continue
+        folder, count = landed[name]
         try:
-            wh.register_location("bronze", table, f"{staged}/{EXPORT_COLUMN}={_escape_partition_value(name)}")
-            statuses.append((table, stored[name], "ok"))
+            wh.register_location("bronze", table, folder)
+            statuses.append((table, count, "ok"))
         except Exception:
             statuses.append((table, 0, "failed"))
-    return spark.createDataFrame(statuses, STATUS_SCHEMA)
+    return flights.sparkSession.createDataFrame(statuses, STATUS_SCHEMA)
 
 
 def ingest_table(df: DataFrame, wh: Warehouse, table: str) -> DataFrame:
@@ -185,7 +192,7 @@ def refresh_gold(flights: DataFrame, airports: DataFrame, airline_registry: Data
     """Raw exports -> bronze -> silver -> four dimensions -> fact, with row counts per table.
 
     Fails when an export failed to land or when the gold tables about to be written break a key
-    rule. A rerun on the same input changes no stored row or id: dimensions append only new keys
+    rule; then no gold table is touched. A rerun on the same input changes no stored row or id: dimensions append only new keys
     and the overwritten fact gets the same ids for the same rows.
     """
     spark = flights.sparkSession
@@ -201,40 +208,31 @@ def refresh_gold(flights: DataFrame, airports: DataFrame, airline_registry: Data
     wh.write(silver, "silver", W.SILVER_TABLE, "overwrite")
     silver = wh.read("silver", W.SILVER_TABLE)
 
-    def stored(table: str, seed: DataFrame | None = None) -> DataFrame | None:
-        if wh.exists("gold", table):
-            return wh.read("gold", table)
-        if seed is not None:
-            wh.write(seed, "gold", table, "overwrite")
-            return wh.read("gold", table)
-        return None
-
-    dim_date = stored("dim_date")
-    new_dates = W.build_dim_date(silver, dim_date)
-    airline_seed = airline_registry.select(F.col("airline_id").cast("long"), "name")
-    dim_airline = stored("dim_airline", airline_seed)
-    new_airlines = W.new_airlines(silver, dim_airline)
-    dim_airport = stored("dim_airport")
-    new_airports = W.build_dim_airport(silver, dim_airport)
-    plane_seed = plane_registry.select("tail_number", "manufacturer", "model",
-                                       F.col("aircraft_age").cast("int").alias("aircraft_age"))
-    dim_plane = stored("dim_plane", plane_seed)
-    new_planes = W.new_planes(silver, dim_plane)
-
-    for table, rows in (("dim_date", new_dates), ("dim_airline", new_airlines),
-                        ("dim_airport", new_airports), ("dim_plane", new_planes)):
-        wh.write(rows, "gold", table, "append")
-
+    seeds = {"dim_airline": airline_registry.select(F.col("airline_id").cast("long"), "name"),
+             "dim_plane": plane_registry.select("tail_number", "manufacturer", "model",
+                                                F.col("aircraft_age").cast("int").alias("aircraft_age"))}
+    old = {t: wh.read("gold", t) if wh.exists("gold", t) else seeds.get(t) for t in W.GOLD_TABLES[:4]}
+    new = {"dim_date": W.build_dim_date(silver, old["dim_date"]),
+           "dim_airline": W.new_airlines(silver, old["dim_airline"]),
+           "dim_airport": W.build_dim_airport(silver, old["dim_airport"]),
+           "dim_plane": W.new_planes(silver, old["dim_plane"])}
+    # What is checked is what gets written.
+    new = {t: cut_lineage(rows) for t, rows in new.items()}
+    gold = {t: rows if old[t] is None else old[t].unionByName(rows) for t, rows in new.items()}
     base = W.max_id(wh.read("gold", "fact_flights"), "fact_id") if (
         fact_mode == "append" and wh.exists("gold", "fact_flights")) else 0
-    fact = W.build_fact_flights(silver, wh.read("gold", "dim_airline"), base)
-    gold = {t: wh.read("gold", t) for t in W.GOLD_TABLES[:4]}
-    gold["fact_flights"] = fact
+    gold["fact_flights"] = cut_lineage(W.build_fact_flights(silver, gold["dim_airline"], base))
     broken = [r for r in constraint_report_from(gold).filter(F.col("rule").startswith("pk_")).collect()
               if r.violations]
     if broken:
-        raise RuntimeError(f"gold key rules broken, nothing written to the fact table: {broken}")
-    wh.write(fact, "gold", "fact_flights", fact_mode)
+        raise RuntimeError(f"gold key rules broken, nothing written to the gold tables: {broken}")
+
+    for table, rows in new.items():
+        if wh.exists("gold", table):
+            wh.write(rows, "gold", table, "append")
+        else:
+            wh.write(gold[table], "gold", table, "overwrite")
+    wh.write(gold["fact_flights"], "gold", "fact_flights", fact_mode)
 
     counts = [("bronze.flight_records", bronze_rows), ("silver.flights_clean", wh.read("silver", W.SILVER_TABLE).count())]
     counts += [(f"gold.{t}", wh.read("gold", t).count()) for t in W.GOLD_TABLES]

@@ -2,6 +2,7 @@ import tempfile
 
 import pytest
 from comparing import assert_same_rows
+from pyspark.sql import functions as F
 
 from runway.plans import loads as L
 from runway.plans import warehouse as W
@@ -105,6 +106,25 @@ def test_fact_rounds_half_to_even(spark):
 
 
 def test_exports_sharing_a_table_name_fail(spark, tmp_path):
-    flights = spark.createDataFrame([("jan/flights.csv", "a"), ("feb/flights.csv", "b"), ("mar.csv", "c")], "source_file string, airline string")
+    flights = spark.createDataFrame([("jan/flights.csv", "a"), ("feb/flights.csv", "b"), ("dec:2/mar.csv", "c")], "source_file string, airline string")
     report = L.ingest_flight_exports(flights, Warehouse(spark, str(tmp_path), prefix="clash_")).collect()
     assert sorted(map(tuple, report)) == [("flights", 0, "failed"), ("flights", 0, "failed"), ("mar", 1, "ok")]
+
+
+def test_failing_export_leaves_the_others(spark, tmp_path):
+    # Made up for the test: one export whose rows cannot be read.
+    unreadable = F.when(F.col("source_file") == "feb.csv", F.raise_error(F.lit("unreadable"))).otherwise(F.col("airline"))
+    flights = spark.createDataFrame([("jan.csv", "a"), ("feb.csv", "b"), ("mar.csv", "c")], "source_file string, airline string")
+    wh = Warehouse(spark, str(tmp_path), prefix="unreadable_")
+    report = L.ingest_flight_exports(flights.withColumn("airline", unreadable), wh).collect()
+    assert sorted(map(tuple, report)) == [("feb", 0, "failed"), ("jan", 1, "ok"), ("mar", 1, "ok")]
+    assert [tuple(r) for r in wh.read("bronze", "mar").collect()] == [("c",)]
+
+
+def test_broken_key_leaves_gold_untouched(spark, small_dir):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"), prefix="broken_")
+    planes = T.plane_registry(spark, small_dir)
+    with pytest.raises(RuntimeError, match="pk_tail_number"):
+        L.refresh_gold(T.flight_records(spark, small_dir), T.airport_list(spark, small_dir),
+                       T.airline_registry(spark, small_dir), planes.unionByName(planes), wh)
+    assert wh.list_tables("gold") == []
