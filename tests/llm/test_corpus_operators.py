@@ -15,6 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from runway.llm import (decontamination, language_id, license_scan, lm_scoring, mixing, near_dedup,
                         nearest_neighbours, personal_data, secret_scan, url_filter)
 from runway.llm.components import connected_components
@@ -202,6 +203,17 @@ def test_languages_of_held_out_texts(spark):
     assert {r["language"] for r in language_id.identify_languages(rows, untaught).collect()} == {"und"}
 
 
+def test_pipeline_keeps_texts_in_known_languages(spark):
+    words = {"en": "the and with this that have from they which their would there about", "fr": "les des est dans pour que qui sur avec une pas plus tout"}
+    rng, names = random.Random(3), list(words)
+    texts = [" ".join(rng.choices(words[names[i % 2]].split(), k=30)) for i in range(200)]
+    texts += ["съешь ещё этих мягких булок " * 5, "東京都は日本の首都です" * 5, None, "12 %%"]
+    rows = documents(spark, texts, lang=lambda i: names[i % 2] if i < 200 else None).withColumn("n_chars", F.length("text"))
+    kept = lambda df: {r["doc_id"] for r in corpus_pipeline.keep_identified_languages(spark, df, "").collect()}
+    assert kept(rows) == set(range(200))
+    assert kept(rows.withColumn("lang", F.lit(None).cast("string"))) == set(range(202))
+
+
 def test_sources_stay_within_one_block_of_their_weights(spark):
     shares = mixing.period_shares({"a": 0.5, "b": 0.3, "c": 0.15, "d": 0.05}, 200)
     order = sorted((place, name) for name, places in mixing.pfair_pattern(shares).items() for place in places)
