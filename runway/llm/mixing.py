@@ -1,96 +1,116 @@
 """Interleaving sources at target weights by Pfair scheduling.
 
-The rows of each source are cut into blocks. A source of weight w owes its k-th block a place no
-earlier than k / w and no later than (k + 1) / w in the mixed order. Always placing the block with
-the earliest deadline among those already released keeps every source less than one block away
-from its weight at every point.
-
-Weights are whole shares of a period, after which the pattern repeats, so a block's place follows
-from its number alone: rows find theirs without any sequential pass. When a source runs out, the
-others go on with a pattern for their own weights.
+The rows of each source are numbered and cut into blocks. Were all sources served at once, each at
+the rate of its weight, a block would be served over some stretch of the mixed order; it must get
+a place within that stretch. Always placing the block with the earliest deadline among those
+already released keeps every source less than one block away from its weight at every point. When
+a source runs out, the others share its places in proportion to their weights.
+
+Small sources are too many to be scheduled one by one. They share blocks, within which their rows
+follow each other in the order in which the same steady service would reach them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from heapq import heappop, heappush
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runway.llm.columns import free_name
+from runway.llm.columns import free_name, with_size_checked
+from runway.operators.ordering import running_totals
+from runway.session import cut_lineage
 
-PERIOD = 1000
 BLOCK_ROWS = 100
 OTHER = "(other)"
+# Weight of a source by its size: size ** POWER, between its own size (1) and equal shares (0).
+POWER = 0.5
 
 
-def period_shares(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Whole shares of about ``period`` places in all; every source gets at least one."""
-    total = sum(weights.values())
-    if not weights or min(weights.values()) <= 0:
-        raise ValueError("every source needs a weight above zero")
-    return {name: max(1, round(period * weight / total)) for name, weight in weights.items()}
-
-
-def pfair_pattern(shares: dict[str, int]) -> dict[str, list[int]]:
-    """Places of each source's blocks in one period, by earliest deadline among the released."""
-    period, done = sum(shares.values()), dict.fromkeys(shares, 0)
-    places: dict[str, list[int]] = {name: [] for name in shares}
-    for place in range(period):
-        # Block k is released at floor(k / w) and due by ceil((k + 1) / w), with w = share / period.
-        released = [name for name, k in done.items() if k < shares[name] and k * period // shares[name] <= place]
-        chosen = min(released, key=lambda name: (-(-(done[name] + 1) * period // shares[name]), name))
-        places[chosen].append(place)
-        done[chosen] += 1
-    return places
-
-
-def mixing_plan(blocks: dict[str, int], shares: dict[str, int]) -> dict[str, list[tuple[int, int, int, list[int]]]]:
-    """Per source, for each stretch of periods with the same sources: (first period, first place, period length, places)."""
-    periods = {name: -(-count // shares[name]) for name, count in blocks.items() if count}
-    plan: dict[str, list[tuple[int, int, int, list[int]]]] = {name: [] for name in periods}
-    begin = start = 0
-    for end in sorted(set(periods.values())):
-        live = {name: shares[name] for name, last in periods.items() if last > begin}
-        for name, places in pfair_pattern(live).items():
-            plan[name].append((begin, start, sum(live.values()), places))
-        start += (end - begin) * sum(live.values())
-        begin = end
-    return plan
-
-
-def mix_sources(documents: DataFrame, weights: dict[str, float], block_rows: int = BLOCK_ROWS, period: int = PERIOD,
+def pfair_places(weights: dict[str, float], blocks: dict[str, int],
+                 edges: dict[str, np.ndarray] | None = None) -> dict[str, np.ndarray]:
+    """Place of each source's blocks, by earliest deadline among the released.
+
+    Time runs so that a source of weight w is served w blocks in a unit of it. ``edges`` gives the
+    times between which the blocks of a source are served, where its rate is not steady.
+    """
+    edges = edges or {}
+    spans = {name: edges.get(name, np.arange(count + 1) / weights[name]) for name, count in blocks.items() if count}
+    # All blocks served by a time: a line between the times at which a rate changes.
+    times = np.unique(np.concatenate([[0.0], *[span if name in edges else span[-1:] for name, span in spans.items()]]))
+    served = np.zeros(len(times))
+    for name, span in spans.items():
+        served += np.interp(times, span, np.arange(len(span))) if name in edges else np.minimum(times * weights[name], blocks[name])
+    at = {name: np.interp(span, times, served) for name, span in spans.items()}
+    if not at:
+        return {}
+    released = np.concatenate([np.floor(a[:-1] + 1e-6) for a in at.values()])
+    due = np.concatenate([np.ceil(a[1:] - 1e-6) for a in at.values()]).tolist()
+    order, places, ready, taken = np.argsort(released, kind="stable").tolist(), np.zeros(len(due), dtype=np.int64), [], 0
+    released = released.tolist()
+    for place in range(len(due)):
+        while taken < len(order) and (not ready or released[order[taken]] <= place):
+            heappush(ready, (due[order[taken]], order[taken]))
+            taken += 1
+        places[heappop(ready)[1]] = place
+    return dict(zip(at, np.split(places, np.cumsum([len(a) - 1 for a in at.values()])[:-1])))
+
+
+def mix_sources(documents: DataFrame, weights: dict[str, float], block_rows: int = BLOCK_ROWS, power: float = POWER,
                 id_column: str = "doc_id", source_column: str = "source", place: str = "place") -> DataFrame:
     """Every row with its block's ``place`` in the mixed order, a new column at the end.
 
     ``weights`` gives the target share of each source; the name ``(other)`` stands for all sources
     not named, nulls included, and weighs as little as the lightest named source unless it is
-    given. Rows of a source are dealt to its blocks by a hash of their id, ``block_rows`` to a
-    block on average. All rows are kept: once a source has run out, the others share its places
-    in proportion to their weights. If ``place`` is already a column, underscores are added.
+    given. Each of them has a part of that weight by its size to the ``power``. A source's rows are
+    dealt to its blocks in the order of a hash of their id, ``block_rows`` to each block but the
+    last; rows that repeat both id and source share a place. All rows are kept. If ``place`` is
+    already a column, underscores are added.
     """
+    if not weights or min(weights.values()) <= 0:
+        raise ValueError("every source needs a weight above zero")
     weights = {OTHER: min(weights.values())} | weights
-    shares = period_shares(weights, period)
-    named = F.when(F.col(source_column).isin(*[n for n in weights if n != OTHER]), F.col(source_column)).otherwise(F.lit(OTHER))
-    # At most one row for each named weight.
-    sizes = {row["name"]: row["count"] for row in documents.groupBy(named.alias("name")).count().collect()}
-    blocks = {name: -(-size // block_rows) for name, size in sizes.items()}
-    plan = mixing_plan(blocks, shares)
     place = free_name(documents, place)
-    if not plan:
+    keys = documents.groupBy(F.col(id_column).alias("id"), F.col(source_column).alias("source")).agg(F.count("*").alias("copies"))
+    named = F.when(F.col("source").isin(*[n for n in weights if n != OTHER]), F.col("source")).otherwise(F.lit(OTHER))
+    rows = cut_lineage(running_totals(keys, [F.xxhash64("id"), F.col("id")], {"row": F.col("copies")}, ["source"],
+                                      inclusive=False, with_totals=True).withColumn("name", named))
+    # At most one row for each named weight.
+    sizes = {r["name"]: r["size"] for r in rows.groupBy("name").agg(F.sum("copies").alias("size")).collect()}
+    if not sizes:
         return documents.withColumn(place, F.lit(0).cast("bigint"))
-    table, name = free_name(documents, "_mix"), free_name(documents, "_name")
-    rows = [(source, (blocks[source], shares[source], stretches)) for source, stretches in plan.items()]
-    stretch = "array<struct<period:bigint,place:bigint,length:bigint,places:array<int>>>"
-    lookup = documents.sparkSession.createDataFrame(
-        rows, f"`{name}` string, `{table}` struct<blocks:bigint,share:bigint,stretches:{stretch}>")
-    return (documents.withColumn(name, named).join(F.broadcast(lookup), name)
-            .withColumn(place, _place(F.col(table), F.xxhash64(F.col(id_column)))).drop(name, table))
-
-
-def _place(mix: Column, row_hash: Column) -> Column:
-    block = F.pmod(row_hash, mix["blocks"])
-    period, turn = F.floor(block / mix["share"]), F.pmod(block, mix["share"])
-    stretch = F.element_at(F.filter(mix["stretches"], lambda s: s["period"] <= period), -1)
-    return stretch["place"] + (period - stretch["period"]) * stretch["length"] + F.get(stretch["places"], turn.cast("int"))
+    blocks, edges = {name: -(-size // block_rows) for name, size in sizes.items()}, {}
+    if OTHER in sizes:
+        rest, edges[OTHER] = _share_blocks(rows.filter(F.col("name") == OTHER), weights[OTHER], blocks[OTHER], block_rows, power)
+        rows = rows.filter(F.col("name") != OTHER).select(*rest.columns).unionByName(rest)
+    places = pfair_places(weights, blocks, edges)
+    table = documents.sparkSession.createDataFrame(pa.table({
+        "name": pa.array([name for name, own in places.items() for _ in own], pa.string()),
+        "block": np.concatenate([np.arange(len(own)) for own in places.values()]),
+        "place": np.concatenate(list(places.values()))}))
+    row_id, row_source = free_name(documents, "_mix_id"), free_name(documents, "_mix_source")
+    found = with_size_checked(rows.withColumn("block", F.floor(F.col("row") / block_rows)).join(table, ["name", "block"]).select(
+        F.col("id").alias(row_id), F.col("source").alias(row_source), F.col("place").alias(place)))
+    same = F.col(id_column).eqNullSafe(F.col(row_id)) & F.col(source_column).eqNullSafe(F.col(row_source))
+    return documents.join(found, same).drop(row_id, row_source)
+
+
+def _share_blocks(rows: DataFrame, weight: float, blocks: int, block_rows: int, power: float) -> tuple[DataFrame, np.ndarray]:
+    """Rows of several sources numbered in the order of steady service, and the times between their blocks."""
+    own = F.pow(F.col("row_total").cast("double"), F.lit(power))
+    # Each source's first row stands for the source.
+    total = rows.filter(F.col("row") == 0).agg(F.sum(own)).first()[0]
+    # Sources start at different points of their first row, or all would come at once.
+    start = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / (1 << 20)
+    timed = rows.withColumn("time", (F.col("row") + start) / (own * (weight * block_rows / total))).drop("row", "row_total")
+    ordered = cut_lineage(running_totals(timed, [F.col("time"), F.xxhash64("id"), F.col("id")], {"row": F.col("copies")}, inclusive=False))
+    firsts = ordered.groupBy(F.floor(F.col("row") / block_rows).alias("block")).agg(F.min("time").alias("first"), F.max("time").alias("last"))
+    found = sorted((r["block"], r["first"], r["last"]) for r in firsts.collect())
+    edges = np.interp(np.arange(blocks + 1), [b for b, _, _ in found] + [blocks], [t for _, t, _ in found] + [found[-1][2]])
+    edges[0] = 0.0
+    return ordered.select("id", "source", "name", "row"), edges
 
 
 def in_mixed_order(mixed: DataFrame, place: str = "place", id_column: str = "doc_id") -> DataFrame:
@@ -99,14 +119,16 @@ def in_mixed_order(mixed: DataFrame, place: str = "place", id_column: str = "doc
     return mixed.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def tempered_weights(documents: DataFrame, power: float = 0.5, most: int = 500, source_column: str = "source") -> dict[str, float]:
+def tempered_weights(documents: DataFrame, power: float = POWER, most: int = 500, source_column: str = "source") -> dict[str, float]:
     """Target weights that lie between the sources' own sizes (``power`` 1) and equal shares (0).
 
-    The ``most`` largest sources are named; all others, nulls included, share one weight.
+    The ``most`` largest sources are named; the weights of all others, nulls included, are added up.
     """
-    sizes = documents.groupBy(F.col(source_column).alias("name")).count()
-    total = sizes.agg(F.sum("count")).first()[0] or 0
+    sizes = documents.groupBy(F.col(source_column).alias("name")).agg(F.count("*").alias("count"))
+    sizes = cut_lineage(sizes.withColumn("weight", F.pow(F.col("count").cast("double"), F.lit(power))))
+    total = sizes.agg(F.count("*").alias("sources"), F.sum("weight").alias("weight")).first()
     named = sizes.filter("name is not null").orderBy(F.desc("count"), "name").limit(most).collect()
-    weights = {row["name"]: row["count"] ** power for row in named}
-    rest = total - sum(row["count"] for row in named)
-    return weights | ({OTHER: max(rest, 1) ** power} if rest or not weights else {})
+    weights = {row["name"]: row["weight"] for row in named}
+    if total["sources"] > len(named) or not weights:
+        weights[OTHER] = max((total["weight"] or 0.0) - sum(weights.values()), 1.0 if power >= 0 else 1e-9)
+    return weights

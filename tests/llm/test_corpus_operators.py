@@ -215,19 +215,42 @@ def test_pipeline_keeps_texts_in_known_languages(spark):
 
 
 def test_sources_stay_within_one_block_of_their_weights(spark):
-    shares = mixing.period_shares({"a": 0.5, "b": 0.3, "c": 0.15, "d": 0.05}, 200)
-    order = sorted((place, name) for name, places in mixing.pfair_pattern(shares).items() for place in places)
+    weights, blocks = {"a": 0.5, "b": 0.3, "c": 0.15, "d": 0.05}, {"a": 100, "b": 60, "c": 30, "d": 10}
+    order = sorted((place, name) for name, places in mixing.pfair_places(weights, blocks).items() for place in places)
     assert [place for place, _ in order] == list(range(200))
     done = Counter()
     for place, name in order:
         done[name] += 1
-        assert all(abs(done[n] - shares[n] * (place + 1) / 200) < 1 for n in shares)
+        assert all(abs(done[n] - weights[n] * (place + 1)) < 1 for n in weights)
     rows = documents(spark, ["t"] * 900, source=lambda i: None if i % 50 == 0 else "a" if i % 3 else "b")
     mixed = mixing.mix_sources(rows, {"a": 1.0, "b": 1.0}, block_rows=10)
     assert mixed.count() == 900 and mixed.select("doc_id").distinct().count() == 900
+    assert max(r["count"] for r in mixed.groupBy("place").count().collect()) == 10
     assert mixing.mix_sources(rows.limit(0), {"a": 1.0}).count() == 0
 
 
+def test_weights_between_thousandths_do_not_drift():
+    weights = {"a": 0.33345, "b": 0.66655}
+    places = mixing.pfair_places(weights, {"a": 33345, "b": 66655})
+    for name, own in places.items():
+        assert np.abs(np.arange(1, len(own) + 1) - weights[name] * (own + 1)).max() < 1
+
+
+def test_small_sources_keep_their_own_weights(spark):
+    """Three sources of 1600, 400 and 100 rows that share blocks are served 4 : 2 : 1 beside a named one."""
+    sizes = {"big": 6400, "x": 1600, "y": 400, "z": 100}
+    names = [name for name, size in sizes.items() for _ in range(size)]
+    rows = documents(spark, ["t"] * len(names), source=lambda i: names[i])
+    weights = mixing.tempered_weights(rows, most=1)
+    assert weights == pytest.approx({"big": 80, mixing.OTHER: 70})
+    mixed = mixing.mix_sources(rows, weights, block_rows=10).collect()
+    # After 60 blocks nothing has run out; after 250, z and y have.
+    early = Counter(r["source"] for r in mixed if r["place"] < 60)
+    assert all(abs(early[n] - 600 * size ** 0.5 / 150) <= 11 for n, size in sizes.items())
+    late = Counter(r["source"] for r in mixed if 400 <= r["place"] < 500)
+    assert abs(late["x"] - 1000 / 3) <= 20 and late["y"] + late["z"] == 0
+
+
 def test_license_notices(spark):
     texts = [None, "", "mit license", "intro words. Released under the\n MIT License. Released under the MIT License. more",
              "x " + license_scan.LICENSE_NOTICES["MIT"].replace("free of charge", "free") + " y", "the license of the lake was under water"]
