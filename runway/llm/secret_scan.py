@@ -1,6 +1,7 @@
 """Leaked credentials in documents, with false alarms removed by a random forest.
 
-A wide pattern collects every long token with a digit in it. A forest of MLlib trees then tells
+Wide patterns collect every long token with a digit in it and every value assigned to a secret's
+name, whatever its length and characters. A forest of MLlib trees then tells
 secrets from order numbers, hashes in file names and the like, by the token's length, how often
 its characters change kind, how much of it is dictionary words, whether it looks like a path, and
 the words beside it. Everything runs as DataFrame expressions and MLlib stages.
@@ -23,7 +24,13 @@ from runway.session import cut_lineage
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+"
 # Prefixes that issuers put on their keys, and names under which secrets are assigned.
 ISSUED = r"^(AKIA[A-Z0-9]{16}$|gh[pousr]_[A-Za-z0-9]{36}|sk[-_]|xox[abpr]-|AIza)"
-ASSIGNED = r"(?i)(passw(or)?d|secret|token|api[_-]?key|auth)[\"']?\s*[=:]\s*[\"']?$"
+NAME = (r"(?i)(?:passw(?:or)?d|passphrase|pwd|secret|token|(?:api|access|private)[_-]?key|auth|credentials?)"
+        r"(?:[_-]?key)?(?:[_-][a-z0-9_-]{0,40}+)?[\"']?\s*+[=:]\s*+")
+ASSIGNED = NAME + "[\"']?$"
+# A name with its value: up to the closing quote, or else up to the next space.
+ASSIGNMENT = NAME + r"(?:\"[^\"\n]++\"?|'[^'\n]++'?|[^\s\"']\S*+)"
+# At least two slashes between words or short numbers.
+PATH = r"^(?=.*/.*/)/?(?:[A-Z]?[a-z]+(?:[._-][a-z]+)*[0-9]{0,3}|[0-9]{1,4})(?:/(?:[A-Z]?[a-z]+(?:[._-][a-z]+)*[0-9]{0,3}|[0-9]{1,4}))*/?$"
 DICTIONARY = ["access", "admin", "api", "auth", "client", "config", "data", "default", "document", "example", "file",
               "http", "image", "index", "key", "login", "name", "order", "page", "pass", "secret", "session", "test",
               "token", "user", "version", "web", "word"]
@@ -36,11 +43,31 @@ TREES, DEPTH = 30, 6
 
 def find_candidates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per candidate: (id, start, end, value, before, after), positions in code points."""
-    placed = place_matches(documents, {"secret": (CANDIDATE, F.col("text").rlike("[0-9]"))}, id_column, text_column)
-    return placed.select(id_column, F.explode("secret").alias("span")).select(
+    text = F.col("text")
+    placed = place_matches(documents, {"token": (CANDIDATE, text.rlike("[0-9]")), "assignment": (ASSIGNMENT, text.rlike("[=:]"))},
+                           id_column, text_column)
+    # A token inside an assignment is part of its value, not another candidate.
+    free = F.filter("token", lambda token: ~F.exists(
+        "assignment", lambda span: (span["start"] < token["end"]) & (token["start"] < span["end"])))
+    spans = F.concat(free, F.transform("assignment", _assigned_value))
+    return placed.select(id_column, F.explode(spans).alias("span")).select(
         id_column, *[f"span.{name}" for name in ("start", "end", "value", "before", "after")])
 
 
+def _assigned_value(span: Column) -> Column:
+    """The span of an assignment cut down to the value, without its quotes."""
+    name = F.regexp_extract(span["value"], "^" + NAME + "[\"']?", 0)
+    rest = F.substr(span["value"], F.length(name) + 1, F.length(span["value"]))
+    quote = F.when(name.rlike("[=:]\\s*\"$"), "\"").when(name.rlike("[=:]\\s*'$"), "'").otherwise("")
+    closed = (quote != "") & F.endswith(rest, quote)
+    value = F.when(closed, F.left(rest, F.length(rest) - 1)).otherwise(F.regexp_replace(rest, "(?<=.)[,;]+$", ""))
+    start = span["start"] + F.length(name)
+    end = start + F.length(value)
+    return F.struct(F.lit("token").alias("kind"), start.alias("start"), end.alias("end"), value.alias("value"),
+                    F.concat(span["before"], name).alias("before"),
+                    F.concat(F.substr(rest, F.length(value) + 1, F.length(rest)), span["after"]).alias("after"))
+
+
 def with_features(findings: DataFrame) -> DataFrame:
     """Add the numbers the forest decides by; ``value``, ``before`` and ``after`` may be null."""
     value, before = F.coalesce("value", F.lit("")), F.coalesce("before", F.lit(""))
@@ -60,9 +87,11 @@ def with_features(findings: DataFrame) -> DataFrame:
 
 def rule_label() -> Column:
     """Label of the findings that need no judgement, else null: 1 for issued keys and values
-    assigned to a secret's name, 0 for plain numbers and tokens that look like paths."""
-    return (F.when(F.col("value").rlike(ISSUED) | F.col("before").rlike(ASSIGNED), 1.0)
-            .when(F.col("value").rlike("^[0-9-]+$") | F.col("value").rlike("/.*/"), 0.0))
+    assigned to a secret's name, 0 for plain numbers and paths made of words. A bare word after a
+    name may as well be prose."""
+    prose = F.col("value").rlike(r"^\p{L}+[.!?]?$") & ~F.col("before").rlike("[\"']$")
+    return (F.when(F.col("value").rlike(ISSUED) | (F.col("before").rlike(ASSIGNED) & ~prose), 1.0)
+            .when(F.col("value").rlike("^[0-9-]+$") | F.col("value").rlike(PATH), 0.0))
 
 
 def judge_findings(findings: DataFrame, labelled: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:

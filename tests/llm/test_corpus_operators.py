@@ -264,3 +264,19 @@ def test_secrets_are_told_from_other_tokens(spark):
     texts = [f'set token = "{token()}" here' for _ in range(40)] + [f"order {rng.randrange(10 ** 16, 10 ** 17)} sent" for _ in range(40)] + [None, ""]
     got = {r["doc_id"]: len(r["secrets"]) for r in secret_scan.scan_secrets(documents(spark, texts)).collect()}
     assert got == {i: int(i < 40) for i in range(82)}
+
+
+def test_assigned_values_of_any_form_are_secrets(spark):
+    # All passwords, keys and paths are made up for this test.
+    rng = random.Random(4)
+    values = ["Tr0ub4dor&3", "correct horse", "hunter", "wJal/K7MDENG/bPxRfiCY+EXAMPLE0"]
+    texts = [f'password = "{values[0]}"', f"passphrase: '{values[1]}'", f'"pwd": "{values[2]}"', f"aws_secret_access_key = {values[3]}"]
+    texts += [f"order {rng.randrange(10 ** 16, 10 ** 17)} sent" for _ in range(40)] + ["see /usr/share/doc/package12/readme"]
+    texts += [f'token = "{rng.randrange(10 ** 20):x}"' for _ in range(40)] + ["author: Smith"]
+    rows = documents(spark, texts)
+    got = {r["doc_id"]: [s["value"] for s in r["secrets"]] for r in secret_scan.scan_secrets(rows).collect()}
+    assert [got[i] for i in range(4)] == [[value] for value in values]
+    assert all(not got[i] for i in [*range(4, 45), 85]) and all(len(got[i]) == 1 for i in range(45, 85))
+    assert all(texts[r["doc_id"]][r["start"]:r["end"]] == r["value"] for r in secret_scan.find_candidates(rows).collect())
+    labels = spark.createDataFrame([("usr/share/doc/package12", ""), (values[3], "")], "value string, before string")
+    assert [r[0] for r in labels.select(secret_scan.rule_label()).collect()] == [0.0, None]
