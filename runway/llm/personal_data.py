@@ -1,7 +1,7 @@
 """Personal data in texts: strict patterns first, then identifiers found by their surroundings.
 
 Pattern matches (e-mail and IP addresses, card and phone numbers) are the seeds. The words beside
-them, together with the shape of what they surround, form lexical patterns. A pattern is trusted
+them form lexical patterns, alone and together with the shape of what they surround. A pattern is trusted
 by the share of its distinct values that are already known to be personal data; trusted patterns
 then vouch for the other values they surround, which makes further patterns trustworthy, until
 nothing new is found. Everything runs as DataFrame expressions.
@@ -32,7 +32,6 @@ NEARBY = 48
 
 TRUST = 0.9
 LEAST_VALUES = 5
-ROUNDS = 4
 
 
 def _matches(text: Column, pattern: str, kind: str, possible: Column) -> tuple[Column, Column]:
@@ -121,34 +120,35 @@ def _surroundings(values: DataFrame) -> DataFrame:
 
 
 def discover(found: DataFrame, id_column: str = "doc_id", trust: float = TRUST,
-             least_values: int = LEAST_VALUES, rounds: int = ROUNDS) -> DataFrame:
+             least_values: int = LEAST_VALUES) -> DataFrame:
     """Values that trusted surroundings vouch for: (value, kind).
 
     ``found`` comes from ``match_identifiers``. A pattern is trusted when at least ``least_values``
-    of its distinct values are known and these are at least ``trust`` of all its values.
+    of its distinct values are known and these are at least ``trust`` of all its values. A word
+    beside values of many shapes can be trusted by itself, or for one shape only.
     """
     seeds = found.select(F.explode("spans").alias("span")).select("span", F.col("span.kind").alias("kind"))
     # A numbered word that overlaps a match is part of it, not another value.
     free = F.filter("numbered", lambda word: ~F.exists(
         "spans", lambda span: (span["start"] < word["end"]) & (word["start"] < span["end"])))
     others = found.select(F.explode(free).alias("span")).select("span", F.lit(None).cast("string").alias("kind"))
-    edges = cut_lineage(_surroundings(seeds.unionByName(others)))
-    discovered = None
-    for _ in range(rounds):
-        patterns = edges.groupBy("side", "shape").agg(
+    edges = cut_lineage(_surroundings(seeds.unionByName(others)).withColumn("seed", F.col("kind").isNotNull()))
+
+    def vouched(*pattern: str) -> DataFrame:
+        patterns = edges.groupBy(*pattern).agg(
             F.count("*").alias("values"), F.count("kind").alias("known"), F.mode("kind").alias("likely"))
         trusted = patterns.filter((F.col("known") >= least_values) & (F.col("known") < F.col("values"))
                                   & (F.col("known") >= trust * F.col("values")))
-        new = cut_lineage(edges.filter(F.col("kind").isNull()).join(trusted, ["side", "shape"])
-                          .groupBy("value").agg(F.min("likely").alias("likely")))
+        return edges.filter(F.col("kind").isNull()).join(trusted, list(pattern)).select("value", "likely")
+
+    # Every pass makes at least one more value known, so this ends.
+    while True:
+        new = cut_lineage(vouched("side").unionByName(vouched("side", "shape")).groupBy("value").agg(F.min("likely").alias("likely")))
         if new.isEmpty():
             break
-        discovered = new if discovered is None else discovered.unionByName(new)
         edges = cut_lineage(edges.join(new, "value", "left").select(
-            "side", "shape", "value", F.coalesce("kind", "likely").alias("kind")))
-    if discovered is None:
-        return found.sparkSession.createDataFrame([], "value string, kind string")
-    return discovered.select("value", F.col("likely").alias("kind"))
+            "side", "shape", "value", F.coalesce("kind", "likely").alias("kind"), "seed"))
+    return edges.filter(~F.col("seed") & F.col("kind").isNotNull()).groupBy("value").agg(F.min("kind").alias("kind"))
 
 
 def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",

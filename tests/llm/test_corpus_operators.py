@@ -140,6 +140,20 @@ def test_surroundings_reveal_unseen_identifiers(spark):
     assert {r["text"] for r in masked.collect()} == {"paid by card [CARD] today", "room 12 is free"}
 
 
+def test_surroundings_reveal_other_shapes(spark):
+    texts = [f"call +1 (555) 555-01{i} now" for i in range(10, 20)] + ["call 555-123-4567 now", "room 12 is free"]
+    found = personal_data.find_personal_data(documents(spark, texts)).collect()
+    assert {r["doc_id"]: [(s["kind"], s["value"]) for s in r["added"]] for r in found if r["added"]} == {10: [("phone", "555-123-4567")]}
+
+
+def test_discovery_goes_on_until_nothing_is_new(spark):
+    """Each word is trusted only once the value found beside the word before it is known."""
+    texts = [f"{word} 10.0.0.{i}" for word in "abcdef" for i in range(8)] + ["a 10.0.0.8"]
+    texts += [f"{word} host-{k}" for k, word in enumerate("abcdef")] + [f"{word} host-{k}" for k, word in enumerate("bcdef")]
+    found = personal_data.find_personal_data(documents(spark, texts)).collect()
+    assert {s["value"] for r in found for s in r["added"]} == {f"host-{k}" for k in range(6)}
+
+
 def test_language_model_counts_and_gain(spark):
     texts = [None, "", "unseenword"] + [" ".join(prose(i % 30, 80, 5000)) for i in range(90)]
     rows = documents(spark, texts)
