@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runway.llm import (decontamination, language_id, license_scan, lm_scoring, mixing, near_dedup,
-                        nearest_neighbours, personal_data, secret_scan, url_filter)
+                        nearest_neighbours, personal_data, quality_rules, secret_scan, url_filter)
 from runway.llm.columns import id_remainder
 from runway.llm.url_filter import ALLOW, BLOCK, UrlRule
 from runway.sources.tables import read_table
@@ -83,3 +83,8 @@ def document_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest rows of every 20th embedding."""
     return nearest_neighbours.nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of every document, and whether it is unlike the others of its language and source."""
+    return quality_rules.judge_quality(read_table(spark, data_dir, "documents"))

@@ -10,6 +10,7 @@ _SPACES = b" \t\n\v\f\r"
 _IS_WORD = np.array([b not in _SPACES for b in range(256)])
 # A random value for each byte, the same one for both cases of A-Z.
 _VALUES = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 64, 256, dtype=np.uint64)
+_CASED_VALUES = _VALUES.copy()
 _VALUES[65:91] = _VALUES[97:123]
 _powers = np.ones((2, 1), dtype=np.uint64)
 
@@ -31,8 +32,8 @@ def _powers_up_to(size: int) -> np.ndarray:
     return _powers
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """A hash for each run of characters other than ASCII white space, with A-Z lower-cased.
+def word_hashes(text: str | None, keep_case: bool = False) -> np.ndarray:
+    """A hash for each run of characters other than ASCII white space, with A-Z lower-cased unless told not to.
 
     A word's hash is a polynomial in its bytes. Running sums over the text give all of them
     together, once each is divided by the power at which its word begins.
@@ -42,7 +43,8 @@ def word_hashes(text: str | None) -> np.ndarray:
     starts, ends = edges[::2], edges[1::2]
     powers = _powers_up_to(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_VALUES[data] * powers[0, :len(data)], out=sums[1:])
+    values = _CASED_VALUES if keep_case else _VALUES
+    np.cumsum(values[data] * powers[0, :len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * powers[1, starts] + (ends - starts).astype(np.uint64))
 
 
