@@ -286,25 +286,52 @@ def bad_date_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read("silver", "flights_bad_date")
 
 
+def _stored(wh: Warehouse, table: str, stored: DataFrame | None, new) -> DataFrame:
+    """Keep the stored rows, append what ``new`` makes of them, and return the table."""
+    wh.define("gold", table, W.GOLD_SCHEMAS[table])
+    if stored is not None:
+        wh.fill(stored, "gold", table)
+    wh.write(cut_lineage(new(wh.read("gold", table))), "gold", table, "append")
+    return wh.read("gold", table)
+
+
 def dim_date_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    return W.build_dim_date(W.silver_from_sources(spark, data_dir))
+    silver = W.silver_from_sources(spark, data_dir)
+    return _stored(_fresh_warehouse(spark, "dates"), "dim_date", None, lambda old: W.build_dim_date(silver, old))
 
 
 def dim_airline_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return W.build_dim_airline(W.silver_from_sources(spark, data_dir), T.airline_registry(spark, data_dir))
+    silver = W.silver_from_sources(spark, data_dir)
+    return _stored(_fresh_warehouse(spark, "airlines"), "dim_airline", T.airline_registry(spark, data_dir),
+                   lambda old: W.new_airlines(silver, old))
 
 
 def dim_airport_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    return W.build_dim_airport(W.silver_from_sources(spark, data_dir))
+    silver = W.silver_from_sources(spark, data_dir)
+    return _stored(_fresh_warehouse(spark, "airports"), "dim_airport", None, lambda old: W.build_dim_airport(silver, old))
 
 
 def dim_plane_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return W.build_dim_plane(W.silver_from_sources(spark, data_dir), T.plane_registry(spark, data_dir))
-
-
-def fact_flights_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = W.gold_from_sources(spark, data_dir)
-    return g["fact_flights"]
+    silver = W.silver_from_sources(spark, data_dir)
+    return _stored(_fresh_warehouse(spark, "planes"), "dim_plane", T.plane_registry(spark, data_dir), lambda old: W.new_planes(silver, old))
+
+
+def fact_flights_build(spark: SparkSession, data_dir: str, mode: str = "overwrite") -> DataFrame:
+    """Store the fact table and return it; ``append`` adds to the rows it has, with ids that go on from theirs."""
+    wh, gold = _fresh_warehouse(spark, "facts"), W.GoldPlans(spark, data_dir)
+    return store_facts(wh, gold.silver, gold.dim_airline, mode)
+
+
+def store_facts(wh: Warehouse, silver: DataFrame, dim_airline: DataFrame, mode: str = "overwrite") -> DataFrame:
+    """Write the facts of some silver rows to the fact table, replacing or following what it holds."""
+    wh.define("gold", "fact_flights", W.GOLD_SCHEMAS["fact_flights"])
+    base = W.max_id(wh.read("gold", "fact_flights"), "fact_id") if mode == "append" else 0
+    facts = W.build_fact_flights(silver, dim_airline, base)
+    if mode == "append":
+        wh.write(facts, "gold", "fact_flights", "append")
+    else:
+        wh.fill(facts, "gold", "fact_flights")
+    return wh.read("gold", "fact_flights")
 
 
 def gold_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,7 @@
 
 Every step is one lazy plan; tables are materialised only at layer boundaries. The heavy
 shuffles are the global deduplication of flights (combined map-side) and the ordering that
-gives fact rows stable ids. Airport, airline and date lookups are small dimensions joined
-behind a size check, so the fact side is never shuffled for them.
+gives fact rows stable ids.
 """
 
 from __future__ import annotations
@@ -37,12 +36,26 @@ SILVER_SCHEMA = (
 )
 SILVER_COLUMNS = [name for name, _ in SILVER_SCHEMA]
 
-FACT_COLUMNS = ["fact_id", "flight_date_id", "airline_id", "tail_number", "dep_airport_id",
-                "arr_airport_id", "dep_delay", "dep_delay_tag", "dep_delay_type", "arr_delay",
-                "arr_delay_type", "flight_duration", "distance_type"]
-
 SILVER_TABLE = "flights_clean"
-GOLD_TABLES = ["dim_date", "dim_airline", "dim_airport", "dim_plane", "fact_flights"]
+
+# Gold tables: each column with its type.
+GOLD_SCHEMAS = {
+    "dim_date": [("date", "date"), ("quarter", "int"), ("month", "int"), ("week", "int"), ("day", "int"),
+                 ("day_of_week", "string"), ("is_holiday", "int")],
+    "dim_airline": [("airline_id", "bigint"), ("name", "string")],
+    "dim_airport": [("airport_id", "string"), ("airport_name", "string"), ("city", "string"), ("state", "string"),
+                    ("latitude", "double"), ("longitude", "double")],
+    "dim_plane": [("tail_number", "string"), ("manufacturer", "string"), ("model", "string"), ("aircraft_age", "int")],
+    "fact_flights": [("fact_id", "bigint"), ("flight_date_id", "date"), ("airline_id", "bigint"), ("tail_number", "string"),
+                     ("dep_airport_id", "string"), ("arr_airport_id", "string"), ("dep_delay", "int"), ("dep_delay_tag", "boolean"),
+                     ("dep_delay_type", "string"), ("arr_delay", "int"), ("arr_delay_type", "string"), ("flight_duration", "int"),
+                     ("distance_type", "string")],
+}
+GOLD_TABLES = list(GOLD_SCHEMAS)
+FACT_COLUMNS = [name for name, _ in GOLD_SCHEMAS["fact_flights"]]
+
+# A silver flight becomes a fact if it has a date, a tail number and both airports.
+IS_FACT = "flight_date IS NOT NULL AND tail_number IS NOT NULL AND iata_code_dep IS NOT NULL AND iata_code_arr IS NOT NULL"
 
 
 # ---------------------------------------------------------------- silver
@@ -71,13 +84,11 @@ def enrich_with_airports(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Left-join airport attributes at the departure (``_dep``) and arrival (``_arr``) end.
 
     Codes match exactly. A code listed with two attribute sets yields a row per match; an
-    unknown code yields NULL attributes. The airport list is a small dimension, broadcast
-    after a row-count check.
+    unknown code yields NULL attributes.
     """
-    small = (airports)
     out = flights
     for end, key in (("dep", "dep_airport"), ("arr", "arr_airport")):
-        side = small.select(*[F.col(a).alias(f"{a}_{end}") for a in AIRPORT_ATTRIBUTES])
+        side = airports.select(*[F.col(a).alias(f"{a}_{end}") for a in AIRPORT_ATTRIBUTES])
         out = out.join(side, out[key] == side[f"iata_code_{end}"], "left")
     return out
 
@@ -176,13 +187,10 @@ def fact_rows(silver: DataFrame, dim_airline: DataFrame | None) -> DataFrame:
     """Fact columns (all but ``fact_id``) for silver flights with a date, a tail number and both
     airports matched; repeats kept.
 
-    ``airline_id`` is looked up by exact name (NULL when absent); the airline dimension is
-    broadcast after a row-count check. Without a dimension the ids are left NULL (for reports
-    that never read them). Delays are rounded half to even; the tag becomes boolean.
+    ``airline_id`` is looked up by exact name (NULL when absent). Without a dimension the ids are
+    left NULL (for reports that never read them). Delays are rounded half to even; the tag becomes boolean.
     """
-    rows = silver.filter(
-        "flight_date IS NOT NULL AND tail_number IS NOT NULL "
-        "AND iata_code_dep IS NOT NULL AND iata_code_arr IS NOT NULL")
+    rows = silver.filter(IS_FACT)
     if dim_airline is None:
         rows = rows.withColumn("airline_id", F.lit(None).cast("long"))
     else:

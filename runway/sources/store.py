@@ -54,6 +54,26 @@ class Warehouse:
         self.create_namespaces((layer,))
         df.write.mode(mode).format("parquet").saveAsTable(self.qualified(layer, table))
 
+    def define(self, layer: str, table: str, columns: list[tuple[str, str]], partitioned_by: list[str] | None = None) -> None:
+        """Create an empty table with declared column types; a table that exists stays as it is."""
+        self.create_namespaces((layer,))
+        names = ", ".join(f"`{name}` {kind}" for name, kind in columns)
+        parts = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(layer, table)} ({names}) USING parquet{parts}")
+
+    def fill(self, df: DataFrame, layer: str, table: str, partition: dict[str, str] | None = None) -> None:
+        """Replace the rows of a defined table, or of one of its partitions; the definition stays.
+
+        Columns are matched by name. One that is missing, unknown or of a type that cannot be stored
+        as declared is an error, and nothing is written then.
+        """
+        columns = [c for c in self.read(layer, table).columns if c not in (partition or {})]
+        if set(columns) != set(df.columns):
+            raise ValueError(f"{layer}.{table} has columns {columns}, the rows have {df.columns}")
+        quoted = [f"`{name}` = '{value}'" for name, value in ((n, v.replace("\\", "\\\\").replace("'", "\\'")) for n, v in (partition or {}).items())]
+        where = f" PARTITION ({', '.join(quoted)})" if quoted else ""
+        self.spark.sql(f"INSERT OVERWRITE TABLE {self.qualified(layer, table)}{where} SELECT * FROM {{rows}}", rows=df.select(*columns))
+
     def register_location(self, layer: str, table: str, path: str) -> None:
         """Point ``layer.table`` at Parquet files already written under ``path``, replacing it."""
         self.create_namespaces((layer,))
