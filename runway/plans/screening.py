@@ -1,9 +1,8 @@
 """Feature screening for the delay model: quantile bins, weight of evidence, information value
 and Spearman rank correlations.
 
-Every feature is handled in the same scan by unpivoting to (feature, value) rows. Bin edges
-(at most ``bins + 1`` numbers per feature) are exact quantiles computed by Spark and are the only
-values sent to the driver; bin membership is then a native comparison expression.
+Rows are counted once per feature, value and label. Exact quantile edges (at most ``bins + 1`` numbers
+per feature, the only values sent to the driver), bins and totals are all read from these counts.
 
 Spearman correlations use each pair's complete rows only, as a pairwise-deletion rank
 correlation must, without producing a row per pair and flight: ranks come from per-column value
@@ -12,9 +11,14 @@ counts, and one pass over the rows sums the rank products of every pair.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from runway.ml.models import summed
 from runway.operators.ordering import running_totals
 from runway.plans import features as FE
 from runway.plans.flights import unpivot
@@ -22,8 +26,8 @@ from runway.session import cut_lineage
 
 BINS = 10
 ALPHA = 1.0
-# Size up to which one column's rank table is sent to every task.
-RANK_TABLE_BYTES = 32 << 20
+# Size up to which the rank tables of all columns are sent to every task.
+RANK_TABLE_BYTES = 8 << 20
 STRONG_IV = 0.3
 TOP_FEATURES = 10
 SPEARMAN_COLUMNS = FE.NUMERIC_FEATURES + [FE.LABEL]
@@ -34,33 +38,40 @@ def _numeric_columns(table: DataFrame) -> list[str]:
             if f.dataType.typeName() in ("integer", "long", "double", "float", "short") and f.name != FE.LABEL]
 
 
-def bin_definitions(table: DataFrame, columns: list[str], bins: int = BINS,
-                    shrink_small: bool = False) -> dict[str, list[tuple[float, float]]]:
-    """(lower, upper) of each bin per numeric column, from exact quantiles of non-NULL values.
+def value_counts(table: DataFrame, numeric: list[str], strings: list[str] = ()) -> DataFrame:
+    """Rows per feature and value, pinned: ``row_count``, and those of label 0 (``good``) and 1 (``bad``).
+
+    This is the only pass that expands the rows; edges, bins and totals all read its result. Numbers
+    are in ``value``, texts in ``category``.
+    """
+    none = {"value": F.lit(None).cast("double"), "category": F.lit(None).cast("string")}
+    entries = [F.struct(*[c.alias(n) for n, c in ({"feature": F.lit(name)} | none | {kind: F.col(name).cast(to)}).items()])
+               for names, kind, to in ((numeric, "value", "double"), (strings, "category", "string")) for name in names]
+    label = F.col(FE.LABEL) if FE.LABEL in table.columns else F.lit(None).cast("int")
+    long = table.select(label.alias("_label"), F.explode(F.array(*entries)).alias("e")).select("_label", "e.*")
+    return cut_lineage(long.filter("value IS NOT NULL OR category IS NOT NULL").groupBy("feature", "value", "category").agg(
+        F.count(F.lit(1)).alias("row_count"), F.count_if(F.col("_label") == 0).alias("good"), F.count_if(F.col("_label") == 1).alias("bad")))
+
+
+def bin_definitions(counts: DataFrame, bins: int = BINS, shrink_small: bool = False) -> dict[str, list[tuple[float, float]]]:
+    """(lower, upper) of each bin per numeric column, from exact quantiles of its ``value_counts``.
 
     A column with more distinct values than bins gets quantile edges (linear interpolation,
     repeated edges merged); otherwise one bin per distinct value. With ``shrink_small`` a column
     with fewer than ``2 bins`` values uses ``max(2, n // 2)`` bins.
     """
-    long = unpivot(table, [(c, F.col(c).cast("double")) for c in columns], "feature", "value").filter("value IS NOT NULL")
-    counts = cut_lineage(long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("c")))
+    counts = counts.filter("value IS NOT NULL").select("feature", "value", F.col("row_count").alias("c"))
     stats = counts.groupBy("feature").agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("d")).collect()
     wanted = {r.feature: max(2, r.n // 2) if shrink_small and r.n < 2 * bins else bins for r in stats}
     quantiles = _exact_quantiles(counts, {r.feature: (r.n, wanted[r.feature]) for r in stats if r.d > wanted[r.feature]})
     out: dict[str, list[tuple[float, float]]] = {}
-    few: list[str] = []
-    for r in stats:
-        if r.feature in quantiles:
-            edges = sorted(set(quantiles[r.feature]))
-            out[r.feature] = [(edges[i], edges[i + 1]) for i in range(len(edges) - 1)] or [(edges[0], edges[0])]
-        else:
-            few.append(r.feature)
-    if few:
-        # Columns with at most ``bins`` distinct values: list those few values (combined map-side).
-        values = long.filter(F.col("feature").isin(*few)).select("feature", "value").distinct().collect()
-        for c in few:
-            out[c] = [(v, v) for v in sorted(r.value for r in values if r.feature == c)]
-    return {c: out[c] for c in columns if c in out}
+    for feature, edges in quantiles.items():
+        edges = sorted(set(edges))
+        out[feature] = [(edges[i], edges[i + 1]) for i in range(len(edges) - 1)] or [(edges[0], edges[0])]
+    few = [r.feature for r in stats if r.feature not in quantiles]
+    for r in sorted(counts.filter(F.col("feature").isin(*few)).select("feature", "value").collect()) if few else []:
+        out.setdefault(r.feature, []).append((r.value, r.value))
+    return out
 
 
 def _exact_quantiles(counts: DataFrame, wanted: dict[str, tuple[int, int]]) -> dict[str, list[float]]:
@@ -101,14 +112,13 @@ def bin_index(value: Column, bounds: list[tuple[float, float]]) -> Column:
     return expr
 
 
-def _binned_long(table: DataFrame, defs: dict, keep: list[str]) -> DataFrame:
-    long = unpivot(table, [(c, F.col(c).cast("double")) for c in defs], "feature", "value", keep=keep)
-    long = long.filter("value IS NOT NULL")
+def _binned(counts: DataFrame, defs: dict) -> DataFrame:
+    """Numeric value counts with the bin of each value."""
     bin_expr = None
     for c, bounds in defs.items():
         branch = bin_index(F.col("value"), bounds)
         bin_expr = F.when(F.col("feature") == c, branch) if bin_expr is None else bin_expr.when(F.col("feature") == c, branch)
-    return long.withColumn("bin", bin_expr.cast("int"))
+    return counts.filter("value IS NOT NULL").withColumn("bin", bin_expr.cast("int"))
 
 
 def _bins_frame(spark: SparkSession, defs: dict) -> DataFrame:
@@ -117,30 +127,26 @@ def _bins_frame(spark: SparkSession, defs: dict) -> DataFrame:
 
 
 def quantile_bins_from(table: DataFrame, bins: int = BINS) -> DataFrame:
-    cols = _numeric_columns(table)
-    defs = bin_definitions(table, cols, bins)
-    counts = _binned_long(table, defs, []).groupBy("feature", "bin").agg(F.count(F.lit(1)).alias("row_count"))
+    values = value_counts(table, _numeric_columns(table))
+    defs = bin_definitions(values, bins)
+    counts = _binned(values, defs).groupBy("feature", "bin").agg(F.sum("row_count").alias("row_count"))
     return (_bins_frame(table.sparkSession, defs).join(counts, ["feature", "bin"], "left")
             .select(F.col("feature").alias("column_name"), "bin", "lower", "upper",
                     F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count")))
 
 
-def _woe_numeric(labelled: DataFrame, defs: dict) -> DataFrame:
-    counts = (_binned_long(labelled, defs, [FE.LABEL])
-              .groupBy("feature", "bin").agg(F.count_if(F.col(FE.LABEL) == 0).alias("good"),
-                                             F.count_if(F.col(FE.LABEL) == 1).alias("bad")))
-    return (_bins_frame(labelled.sparkSession, defs).join(counts, ["feature", "bin"], "left")
+def _woe_numeric(values: DataFrame, defs: dict) -> DataFrame:
+    counts = _binned(values, defs).groupBy("feature", "bin").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+    return (_bins_frame(values.sparkSession, defs).join(counts, ["feature", "bin"], "left")
             .select("feature", "bin", F.lit(None).cast("string").alias("category"), "lower", "upper",
                     F.coalesce("good", F.lit(0)).alias("good"), F.coalesce("bad", F.lit(0)).alias("bad")))
 
 
-def _woe_categories(labelled: DataFrame, strings: list[str]) -> DataFrame:
-    long = unpivot(labelled, [(c, F.col(c)) for c in strings], "feature", "category", keep=[FE.LABEL])
-    counts = (long.filter("category IS NOT NULL").groupBy("feature", "category")
-              .agg(F.count_if(F.col(FE.LABEL) == 0).alias("good"), F.count_if(F.col(FE.LABEL) == 1).alias("bad")))
-    return counts.select("feature", (F.row_number().over(Window.partitionBy("feature").orderBy("category")) - 1)
-                         .cast("int").alias("bin"), "category", F.lit(None).cast("double").alias("lower"),
-                         F.lit(None).cast("double").alias("upper"), "good", "bad")
+def _woe_categories(values: DataFrame) -> DataFrame:
+    number = F.row_number().over(Window.partitionBy("feature").orderBy("category")) - 1
+    edge = F.lit(None).cast("double")
+    return values.filter("category IS NOT NULL").select("feature", number.cast("int").alias("bin"), "category", edge.alias("lower"),
+                                                        edge.alias("upper"), "good", "bad")
 
 
 def weight_of_evidence_from(table: DataFrame, bins: int = BINS, alpha: float = ALPHA,
@@ -152,12 +158,13 @@ def weight_of_evidence_from(table: DataFrame, bins: int = BINS, alpha: float = A
     labelled = table.filter(F.col(FE.LABEL).isNotNull())
     numeric = _numeric_columns(table)
     strings = [f.name for f in table.schema.fields if f.dataType.typeName() == "string" and f.name != FE.SPLIT]
+    values = value_counts(labelled, numeric, strings)
     parts = []
-    defs = bin_definitions(labelled, numeric, bins, shrink_small) if numeric else {}
+    defs = bin_definitions(values, bins, shrink_small) if numeric else {}
     if defs:
-        parts.append(_woe_numeric(labelled, defs))
+        parts.append(_woe_numeric(values, defs))
     if strings:
-        parts.append(_woe_categories(labelled, strings))
+        parts.append(_woe_categories(values))
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     per_feature = Window.partitionBy("feature")
     g = (F.col("good") + alpha) / (F.sum("good").over(per_feature) + alpha * F.count(F.lit(1)).over(per_feature))
@@ -176,20 +183,62 @@ def information_value_ranking_from(woe: DataFrame, threshold: float = STRONG_IV,
                          F.when(F.col("rank") <= top, F.col("iv") / total).alias("top_share"))
 
 
-def spearman_matrix_from(table: DataFrame, columns: list[str] = SPEARMAN_COLUMNS) -> DataFrame:
-    """Pairwise-complete Spearman correlations, lower triangle with diagonal.
+@dataclass
+class RankSums:
+    """For columns a and b over the rows that have both: rows, sum and square sum of a's ranks, distinct
+    values of a, and the sum of rank products."""
 
-    For a pair (a, b) only rows where both are non-NULL count, and ranks are taken within those
-    rows. The rank of a value x of column a among rows where b is non-NULL only needs counts
-    M(a, x, b): they come from one aggregate over (column, value) rows, and running sums over
-    each column's distinct values turn them into average ranks for every partner b at once.
-    Each column's rank table (one row per distinct value, one rank per partner) is joined back
-    to the rows by value, broadcast when its row count allows, and a single aggregate then sums
-    the rank products of all pairs. Sums and sums of squares of ranks follow from the counts.
+    n: np.ndarray
+    total: np.ndarray
+    squares: np.ndarray
+    distinct: np.ndarray
+    products: np.ndarray
+
+
+def _rank_sums_by_lookup(rows: DataFrame, values: list[np.ndarray]) -> RankSums:
+    """Two passes over Arrow batches: count each value per partner column, then look ranks up.
+
+    The ranks of a batch form a matrix per column, whose products give the sums of all pairs.
+    """
+    k, starts = len(values), np.cumsum([0] + [len(v) for v in values])
+
+    def placed(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        there = np.stack([column.is_valid().to_numpy(zero_copy_only=False) for column in batch.columns]).astype(float)
+        found = [np.searchsorted(v, column.fill_null(0.0).to_numpy()) for v, column in zip(values, batch.columns)]
+        return there, np.stack([np.minimum(at, max(len(v) - 1, 0)) for v, at in zip(values, found)])
+
+    def counted(batch: pa.RecordBatch) -> np.ndarray:
+        there, at = placed(batch)
+        out = np.zeros((starts[-1], k))
+        for a in range(k):
+            for b in range(k):
+                if len(values[a]):
+                    out[starts[a]:starts[a + 1], b] = np.bincount(at[a], there[a] * there[b], len(values[a]))
+        return out.ravel()
+
+    counts = summed(rows, counted).reshape(-1, k)
+    ranks, sums = np.zeros_like(counts), np.zeros((4, k, k))
+    for a in range(k):
+        part = slice(starts[a], starts[a + 1])
+        c = counts[part]
+        r = ranks[part] = np.where(c > 0, c.cumsum(axis=0) - c + (c + 1) / 2, 0.0)
+        sums[:, a] = c.sum(axis=0), (c * r).sum(axis=0), (c * r * r).sum(axis=0), (c > 0).sum(axis=0)
+
+    def multiplied(batch: pa.RecordBatch) -> np.ndarray:
+        there, at = placed(batch)
+        of = np.stack([ranks[starts[a] + at[a]] * there[a][:, None] if len(values[a]) else np.zeros((batch.num_rows, k)) for a in range(k)])
+        return np.einsum("anb,bna->ab", of, of).ravel()
+
+    return RankSums(*sums, summed(rows, multiplied).reshape(k, k))
+
+
+def _rank_sums_by_join(rows: DataFrame) -> RankSums:
+    """The same for columns with very many values: their rank tables are joined back to the rows by value.
+
+    Running sums over each column's distinct values turn counts into average ranks for every partner.
     """
-    spark = table.sparkSession
+    columns = rows.columns
     k = len(columns)
-    rows = table.select(*[F.col(c).cast("double").alias(c) for c in columns])
     flags = [F.col(c).isNotNull().cast("long").alias(f"_nn{j}") for j, c in enumerate(columns)]
     long = unpivot(rows.select(*columns, *flags), [(c, F.col(c)) for c in columns], "a", "x",
                    keep=[f"_nn{j}" for j in range(k)]).filter("x IS NOT NULL")
@@ -199,49 +248,52 @@ def spearman_matrix_from(table: DataFrame, columns: list[str] = SPEARMAN_COLUMNS
     ranks = cut_lineage(below.select(
         "a", "x", *[F.col(f"m{j}") for j in range(k)],
         *[F.when(F.col(f"m{j}") > 0, F.col(f"b{j}") + (F.col(f"m{j}") + 1) / 2).alias(f"r{j}") for j in range(k)]))
-
-    # Per (a, b): rows in common, rank sum, rank square sum and distinct values of a among them.
     per_pair = ranks.select("a", F.explode(F.array(*[
         F.struct(F.lit(j).alias("jb"), F.col(f"m{j}").alias("m"), F.col(f"r{j}").alias("r")) for j in range(k)
     ])).alias("e")).groupBy("a", F.col("e.jb").alias("jb")).agg(
         F.sum("e.m").alias("n"), F.sum(F.col("e.m") * F.col("e.r")).alias("s"),
         F.sum(F.col("e.m") * F.col("e.r") * F.col("e.r")).alias("ss"), F.count_if(F.col("e.m") > 0).alias("d"))
-    margins = {(r.a, r.jb): r for r in per_pair.collect()}
+    sums = np.zeros((4, k, k))
+    for r in per_pair.collect():
+        sums[:, columns.index(r.a), r.jb] = r.n, r.s or 0, r.ss or 0, r.d
 
     attached = rows
     for j, c in enumerate(columns):
-        side = ranks.filter(F.col("a") == c).select(F.col("x").alias(f"_x{j}"),
-                                                     F.array(*[F.col(f"r{i}") for i in range(k)]).alias(f"_r{j}"))
-        # The table has one row per distinct value of the column (known from the margins), so its
-        # size is checked without another job before it is broadcast.
-        own = margins.get((c, j))
-        if own is not None and own.d * k * 8 <= RANK_TABLE_BYTES:
-            side = F.broadcast(side)
+        side = ranks.filter(F.col("a") == c).select(F.col("x").alias(f"_x{j}"), F.array(*[F.col(f"r{i}") for i in range(k)]).alias(f"_r{j}"))
         attached = attached.join(side, attached[c] == side[f"_x{j}"], "left").drop(f"_x{j}")
-    pairs = [(ia, ib) for ia in range(k) for ib in range(ia)]
-    cross = attached.agg(*[
-        F.sum(F.when(F.col(columns[ia]).isNotNull() & F.col(columns[ib]).isNotNull(),
-                     F.col(f"_r{ia}")[ib] * F.col(f"_r{ib}")[ia])).alias(f"x{ia}_{ib}")
-        for ia, ib in pairs]).first()
+    cross = attached.agg(*[F.sum(F.col(f"_r{a}")[b] * F.col(f"_r{b}")[a]).alias(f"x{a}_{b}") for a in range(k) for b in range(a)]).first()
+    products = np.zeros((k, k))
+    for a in range(k):
+        for b in range(a):
+            products[a, b] = cross[f"x{a}_{b}"] or 0
+    return RankSums(*sums, products)
+
 
+def spearman_matrix_from(table: DataFrame, columns: list[str] = SPEARMAN_COLUMNS, lookup_bytes: int = RANK_TABLE_BYTES) -> DataFrame:
+    """Pairwise-complete Spearman correlations, lower triangle with diagonal.
+
+    For a pair (a, b) only rows where both are non-NULL count, and ranks are taken within those
+    rows. The rank of a value only needs counts of the values of its column, so no rows are sorted.
+    If all columns' rank tables (a number per distinct value and partner) fit ``lookup_bytes``, each
+    task looks ranks up in them; otherwise they are joined to the rows.
+    """
+    rows = table.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    distinct = cut_lineage(unpivot(rows, [(c, F.col(c)) for c in columns], "a", "x").filter("x IS NOT NULL").distinct())
+    size = distinct.count()
+    if 0 < size * len(columns) * 8 <= lookup_bytes:
+        found = distinct.toPandas()
+        sums = _rank_sums_by_lookup(rows, [np.sort(found["x"][found["a"] == c].to_numpy()) for c in columns])
+    else:
+        sums = _rank_sums_by_join(rows)
     out = []
-    for ia, a in enumerate(columns):
-        for ib in range(ia + 1):
-            b = columns[ib]
-            ma, mb = margins.get((a, ib)), margins.get((b, ia))
-            n = ma.n if ma else 0
-            valid = bool(ma and mb and n >= 2 and ma.d > 1 and mb.d > 1)
-            if not valid:
-                rho = None
-            elif ia == ib:
-                rho = 1.0
-            else:
-                sxy = cross[f"x{ia}_{ib}"]
-                num = n * sxy - ma.s * mb.s
-                den = ((n * ma.ss - ma.s * ma.s) * (n * mb.ss - mb.s * mb.s)) ** 0.5
-                rho = float(num / den) if den > 0 else None
+    for i, a in enumerate(columns):
+        for j, b in enumerate(columns[:i + 1]):
+            n, rho = sums.n[i, j], None
+            if n >= 2 and min(sums.distinct[i, j], sums.distinct[j, i]) > 1:
+                spread = [n * sums.squares[p] - sums.total[p] ** 2 for p in ((i, j), (j, i))]
+                rho = 1.0 if i == j else float((n * sums.products[i, j] - sums.total[i, j] * sums.total[j, i]) / (spread[0] * spread[1]) ** 0.5)
             out.append((a, b, rho))
-    return spark.createDataFrame(out, "col_a string, col_b string, rho double")
+    return table.sparkSession.createDataFrame(out, "col_a string, col_b string, rho double")
 
 
 # ---------------------------------------------------------------- registered jobs

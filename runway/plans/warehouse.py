@@ -142,6 +142,13 @@ def build_dim_airline(silver: DataFrame, stored: DataFrame) -> DataFrame:
     return stored.select(F.col("airline_id").cast("long"), "name").unionByName(new_airlines(silver, stored))
 
 
+def airport_attributes(airports: DataFrame) -> DataFrame:
+    """One row per code, with the smallest of its attribute sets."""
+    best = airports.groupBy(F.col("iata_code").alias("airport_id")).agg(
+        F.min(F.struct(F.col("airport").alias("airport_name"), "city", "state", "latitude", "longitude")).alias("_a"))
+    return best.select("airport_id", "_a.airport_name", "_a.city", "_a.state", "_a.latitude", "_a.longitude")
+
+
 def build_dim_airport(silver: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """One row per airport code seen at either end of a silver flight.
 
@@ -152,10 +159,7 @@ def build_dim_airport(silver: DataFrame, stored: DataFrame | None = None) -> Dat
         silver.select(*[F.col(f"{a}_{end}").alias(a) for a in AIRPORT_ATTRIBUTES])
         for end in ("dep", "arr")
     ]
-    seen = ends[0].unionByName(ends[1]).filter("iata_code IS NOT NULL")
-    best = seen.groupBy(F.col("iata_code").alias("airport_id")).agg(
-        F.min(F.struct(F.col("airport").alias("airport_name"), "city", "state", "latitude", "longitude")).alias("_a"))
-    rows = best.select("airport_id", "_a.airport_name", "_a.city", "_a.state", "_a.latitude", "_a.longitude")
+    rows = airport_attributes(ends[0].unionByName(ends[1]).filter("iata_code IS NOT NULL"))
     return rows if stored is None else insert_if_absent(stored, rows, ["airport_id"])
 
 
@@ -188,7 +192,7 @@ def fact_rows(silver: DataFrame, dim_airline: DataFrame | None) -> DataFrame:
     airports matched; repeats kept.
 
     ``airline_id`` is looked up by exact name (NULL when absent). Without a dimension the ids are
-    left NULL (for reports that never read them). Delays are rounded half to even; the tag becomes boolean.
+    left NULL (for reports that never read them). Facts whose silver column is absent are left out. Delays are rounded half to even; the tag becomes boolean.
     """
     rows = silver.filter(IS_FACT)
     if dim_airline is None:
@@ -197,20 +201,12 @@ def fact_rows(silver: DataFrame, dim_airline: DataFrame | None) -> DataFrame:
         airlines = (
             dim_airline.select(F.col("name").alias("_airline_name"), F.col("airline_id").cast("long")))
         rows = rows.join(airlines, rows["airline"] == airlines["_airline_name"], "left")
-    return rows.select(
-        F.col("flight_date").alias("flight_date_id"),
-        "airline_id",
-        "tail_number",
-        F.col("iata_code_dep").alias("dep_airport_id"),
-        F.col("iata_code_arr").alias("arr_airport_id"),
-        round_half_even_int("dep_delay").alias("dep_delay"),
-        tag_to_boolean("dep_delay_tag").alias("dep_delay_tag"),
-        "dep_delay_type",
-        round_half_even_int("arr_delay").alias("arr_delay"),
-        "arr_delay_type",
-        F.col("flight_duration").cast("int"),
-        "distance_type",
-    )
+    facts = {"flight_date": F.col("flight_date").alias("flight_date_id"), "airline": F.col("airline_id"), "tail_number": F.col("tail_number"),
+             "iata_code_dep": F.col("iata_code_dep").alias("dep_airport_id"), "iata_code_arr": F.col("iata_code_arr").alias("arr_airport_id"),
+             "dep_delay": round_half_even_int("dep_delay").alias("dep_delay"), "dep_delay_tag": tag_to_boolean("dep_delay_tag").alias("dep_delay_tag"),
+             "dep_delay_type": F.col("dep_delay_type"), "arr_delay": round_half_even_int("arr_delay").alias("arr_delay"),
+             "arr_delay_type": F.col("arr_delay_type"), "flight_duration": F.col("flight_duration").cast("int"), "distance_type": F.col("distance_type")}
+    return rows.select(*[column for source, column in facts.items() if source in silver.columns])
 
 
 def number_fact_rows(rows: DataFrame, id_base: int = 0) -> DataFrame:
@@ -235,11 +231,13 @@ class GoldPlans:
     """Lazy plans of the gold tables over the raw inputs; each table is built on first use.
 
     Silver is pinned once (checkpoint) because every gold table reads it. A report asks only for
-    the tables it needs, so the top-airports report never builds airline ids or fact ids.
+    the tables and silver ``columns`` it needs, so the weekday reports never build fact ids.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, columns: list[str] | None = None):
         self.spark, self.data_dir = spark, data_dir
+        needed = ["flight_date", "tail_number", "iata_code_dep", "iata_code_arr"]
+        self.columns = SILVER_COLUMNS if columns is None else [c for c in SILVER_COLUMNS if c in (*needed, *columns)]
         self._built: dict[str, DataFrame] = {}
 
     def _get(self, name: str, build) -> DataFrame:
@@ -249,7 +247,12 @@ class GoldPlans:
 
     @property
     def silver(self) -> DataFrame:
-        return self._get("silver", lambda: cut_lineage(silver_from_sources(self.spark, self.data_dir)))
+        return self._get("silver", lambda: cut_lineage(silver_from_sources(self.spark, self.data_dir).select(*self.columns)))
+
+    @property
+    def airports(self) -> DataFrame:
+        """Attributes of every listed airport, as ``dim_airport`` has them for those with flights."""
+        return airport_attributes(clean_airports(T.airport_list(self.spark, self.data_dir)))
 
     @property
     def dim_date(self) -> DataFrame:

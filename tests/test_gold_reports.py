@@ -44,3 +44,12 @@ def test_gold_on_odd_rows(spark, odd_dir):
     assert_same_rows(g["dim_airline"], odd_dir, WS.DIM_AIRLINE_SQL)
     ids = g["fact_flights"].agg({"fact_id": "count"}).first()[0]
     assert ids == g["fact_flights"].select("fact_id").distinct().count()
+
+
+def test_analyst_sql_reads_all_gold_tables(spark, small_dir):
+    query = ("SELECT a.name, d.day_of_week, p.state, count(*) AS n FROM fact_flights f JOIN dim_airline a USING (airline_id) "
+             "JOIN dim_date d ON f.flight_date_id = d.date JOIN dim_airport p ON f.dep_airport_id = p.airport_id "
+             "JOIN dim_plane t ON f.tail_number = t.tail_number GROUP BY ALL")
+    got = G.run_gold_sql(spark, W.GoldPlans(spark, small_dir).tables(), query)
+    assert_same_rows(got, small_dir, "WITH " + WS.GOLD_CTES + query)
+    assert G.gold_sql_reports(spark, small_dir).count() > 0

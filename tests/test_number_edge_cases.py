@@ -10,14 +10,14 @@ from runway.plans import evaluation, screening
 
 def test_quantile_edges_fall_on_whole_positions(spark):
     table = spark.createDataFrame([(float(i),) for i in range(91)], "x double")
-    bins = screening.bin_definitions(table, ["x"], 10)["x"]
+    bins = screening.bin_definitions(screening.value_counts(table, ["x"]), 10)["x"]
     assert bins == [(9.0 * i, 9.0 * (i + 1)) for i in range(10)]
 
 
 def test_quantile_edges_interpolate_between_values(spark):
     values = [0, 1, 2, 3, 5, 8, 13, 21, 34, 55, 89, 144]
     table = spark.createDataFrame([(float(v),) for v in values], "x double")
-    edges = [lo for lo, _ in screening.bin_definitions(table, ["x"], 10)["x"]]
+    edges = [lo for lo, _ in screening.bin_definitions(screening.value_counts(table, ["x"]), 10)["x"]]
     assert np.allclose(edges, np.quantile(values, np.arange(10) / 10))
 
 

@@ -64,6 +64,8 @@ def test_spearman_matches_pandas(spark, odd_dir):
     pdf = table.select(*SC.SPEARMAN_COLUMNS).toPandas().astype(float)
     expected = pdf.corr(method="spearman")
     rows = SC.spearman_matrix_from(table).collect()
+    joined = SC.spearman_matrix_from(table, lookup_bytes=0).collect()
+    assert [r.rho for r in joined] == [r.rho if r.rho is None else pytest.approx(r.rho, abs=1e-9) for r in rows]
     assert len(rows) == len(SC.SPEARMAN_COLUMNS) * (len(SC.SPEARMAN_COLUMNS) + 1) // 2
     for r in rows:
         e = expected.loc[r.col_a, r.col_b]
@@ -71,3 +73,9 @@ def test_spearman_matches_pandas(spark, odd_dir):
             assert r.rho is None
         else:
             assert r.rho == pytest.approx(e, abs=1e-9), (r.col_a, r.col_b)
+
+
+def test_spearman_without_complete_rows(spark):
+    df = spark.createDataFrame([(1.0, None, 1.0), (2.0, None, 1.0), (None, 3.0, 1.0)], "a double, b double, c double")
+    assert [r.rho for r in SC.spearman_matrix_from(df, ["a", "b", "c"]).collect()] == [1.0, None, None, None, None, None]
+    assert all(r.rho is None for r in SC.spearman_matrix_from(df.limit(0), ["a", "b"]).collect())
