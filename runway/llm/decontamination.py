@@ -10,11 +10,16 @@ in jumps of nearly a whole window.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterable
+from functools import reduce
 
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+
+from runway.operators.ordering import expand_counts
 
 WINDOW = 10
 # Benchmark text held by one pass over the documents; a larger benchmark takes several passes.
@@ -29,6 +34,17 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().translate(_SEPARATORS).split()
 
 
+def joined(ranges: Iterable[list[int]]) -> list[list[int]]:
+    """Ranges [start, end) in order, with overlapping and touching ones merged."""
+    merged: list[list[int]] = []
+    for start, end in sorted(ranges):
+        if merged and start <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], end)
+        else:
+            merged.append([start, end])
+    return merged
+
+
 class WordSearch:
     """Wu-Manber tables for patterns that all have the same number of words."""
 
@@ -78,13 +94,7 @@ class PassageFinder:
             for end, found in search.find(words):
                 items |= found
                 ranges.append([end - search.length, end])
-        merged: list[list[int]] = []
-        for start, end in sorted(ranges):
-            if merged and start <= merged[-1][1]:
-                merged[-1][1] = max(merged[-1][1], end)
-            else:
-                merged.append([start, end])
-        return len(words), merged, sorted(items)
+        return len(words), joined(ranges), sorted(items)
 
 
 FOUND = "n_words:bigint,hits:array<struct<start:int,end:int>>,items:array<string>"
@@ -113,41 +123,38 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = WIND
     fewer than ``shortest`` words are not searched for. A null or empty text has no words and no
     hits, in a document as in an item; without items nothing is hit.
 
+    A null item id counts as an empty one. Repeated rows stay, each with its own result.
+
     The search tables are sent to every task, so each pass takes at most about ``pass_bytes`` of
-    benchmark text. A benchmark beyond that is searched in several passes whose results are merged
-    by document id; ids must then be unique.
+    benchmark text. The results of several passes are merged by document id and text.
     """
-    items = benchmark.select(F.col(item_column).cast("string").alias("item"), F.col(item_text_column).alias("passage"))
+    item = F.coalesce(F.col(item_column).cast("string"), F.lit(""))
+    items = benchmark.select(item.alias("item"), F.col(item_text_column).alias("passage"))
     size = items.agg(F.sum(F.octet_length("passage"))).first()[0] or 0
     passes = -(-size // pass_bytes) or 1
-    found = None
+    parts = []
     for k in range(passes):
         part = items.filter(F.pmod(F.xxhash64("item", "passage"), F.lit(passes)) == k)
         finder = PassageFinder([tuple(row) for row in part.collect()], window, shortest)
         scan = _scan(documents.sparkSession.sparkContext.broadcast(finder))
-        one = documents.select(F.col(id_column), scan(F.col(text_column)).alias("found")).select(id_column, "found.*")
-        found = one if found is None else found.unionByName(one)
+        parts.append(documents.select(F.col(id_column).alias("_id"), F.md5(F.col(text_column).cast("binary")).alias("_text"),
+                                      F.lit(k).alias("_pass"), scan(F.col(text_column)).alias("_found")))
     if passes == 1:
-        return found
-    joined = found.groupBy(id_column).agg(
-        F.max("n_words").alias("n_words"),
-        F.array_sort(F.flatten(F.collect_list("hits"))).alias("hits"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-    return joined.withColumn("hits", _merged("hits"))
-
-
-def _merged(column: str):
-    """Sorted ranges with overlapping and touching ones joined."""
-    kind = "array<struct<start:int,end:int>>"
-
-    def add(done, hit):
-        last = F.try_element_at(done, F.lit(-1))
-        touches = (F.size(done) > 0) & (hit["start"] <= last["end"])
-        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], hit["end"]).alias("end"))
-        return F.when(touches, F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(longer))
-                      ).otherwise(F.concat(done, F.array(hit))).cast(kind)
-
-    return F.aggregate(F.col(column), F.array().cast(kind), add)
+        return parts[0].select(F.col("_id").alias(id_column), "_found.*")
+    # Rows with the same id and text have the same result, so one of them stands for all in each pass.
+    of = [F.first(F.when(F.col("_pass") == k, F.col("_found")), ignorenulls=True).alias(f"_{k}") for k in range(passes)]
+    once = reduce(DataFrame.unionAll, parts).groupBy("_id", "_text").agg(F.count_if(F.col("_pass") == 0).alias("_rows"), *of)
+    every = [F.array(*[F.col(f"_{k}")[name] for k in range(passes)]) for name in ("hits", "items")]
+    merged = once.select(F.col("_id").alias(id_column), "_rows", F.col("_0")["n_words"].alias("n_words"), _merged(F.flatten(every[0])).alias("hits"),
+                         F.array_sort(F.array_distinct(F.flatten(every[1]))).alias("items"))
+    return expand_counts(merged, "_rows")
+
+
+@F.arrow_udf(ArrayType(StructType([StructField("start", IntegerType()), StructField("end", IntegerType())])))
+def _merged(ranges: pa.Array) -> pa.Array:
+    """Ranges in order, with overlapping and touching ones joined."""
+    rows = (joined([hit["start"], hit["end"]] for hit in hits) for hits in ranges.to_pylist())
+    return pa.array([[{"start": a, "end": b} for a, b in row] for row in rows], _FOUND.field("hits").type)
 
 
 def words_hit(hits: str = "hits"):

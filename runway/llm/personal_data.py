@@ -29,6 +29,7 @@ NUMBERED = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 SPAN = "struct<kind:string,start:int,end:int,value:string,before:string,after:string>"
 # How much text beside a value is looked at for the neighbouring word.
 NEARBY = 48
+BLOCK = 64
 
 TRUST = 0.9
 LEAST_VALUES = 5
@@ -54,9 +55,15 @@ def _spans(kind: str) -> Column:
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans")).cast(
             f"struct<at:int,spans:array<{SPAN}>>")
 
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-    walked = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), empty, step, lambda state: state["spans"])
-    return F.when(F.size(found) > 0, walked).otherwise(F.array().cast(f"array<{SPAN}>"))
+    def block(done: Column, first: Column) -> Column:
+        at = F.coalesce(F.try_element_at(done, F.lit(-1))["at"], F.lit(0))
+        start = F.struct(at.alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+        places = F.sequence(first, F.least(first + BLOCK - 1, F.size(found) - 1))
+        return F.concat(done, F.array(F.aggregate(places, start, step)))
+
+    # Adding to an array copies it, so matches are gathered in short blocks.
+    blocks = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1, F.lit(BLOCK)), F.array().cast(f"array<struct<at:int,spans:array<{SPAN}>>>"), block)
+    return F.when(F.size(found) > 0, F.flatten(F.transform(blocks, lambda b: b["spans"]))).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def _digits(value: Column) -> Column:

@@ -104,6 +104,20 @@ def test_benchmark_passages_match_brute_force(spark, pass_bytes):
     assert {r["doc_id"]: (r["n_words"], r["hit"], r["items"]) for r in got} == expected
 
 
+@pytest.mark.parametrize("pass_bytes", [1 << 20, 60])
+def test_passages_in_repeated_rows_and_of_unnamed_items(spark, pass_bytes):
+    passage, other = " ".join(prose(1, 12)), " ".join(prose(2, 15))
+    benchmark = spark.createDataFrame([(None, passage), ("b", passage), ("a", other), (None, None)], "item_id string, text string")
+    texts = [(1, passage), (1, passage), (1, other), (2, None), (2, None), (None, passage + " end")]
+    docs = spark.createDataFrame([(i, t, None, None, 7, "x") for i, t in texts], DOCUMENT)
+    got = decontamination.find_passages(docs, benchmark, pass_bytes=pass_bytes).collect()
+    found = sorted(((r["doc_id"] or 0, r["n_words"], r["items"], [tuple(h) for h in r["hits"]]) for r in got))
+    both = [["", "b"], [(0, 12)]]
+    assert found == [(0, 13, *both), (1, 12, *both), (1, 12, *both), (1, 15, ["a"], [(0, 15)]), (2, 0, [], []), (2, 0, [], [])]
+    assert decontamination.find_passages(docs.limit(0), benchmark, pass_bytes=pass_bytes).count() == 0
+    assert all(r["items"] == [] for r in decontamination.find_passages(docs, benchmark.limit(0)).collect())
+
+
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
@@ -272,6 +286,13 @@ def test_license_notices(spark):
     assert got == {0: [], 1: [], 2: [], 3: ["MIT (short)"] * 2, 4: ["MIT"], 5: []}
 
 
+def test_a_long_text_full_of_numbers_keeps_all_its_places(spark):
+    text = " ".join(f"+4930{i:07d} or 10.0.{i % 256}.1 or" for i in range(3000))
+    row = personal_data.match_identifiers(documents(spark, [text])).first()
+    assert [s["kind"] for s in row["spans"]].count("ip") == 3000 and len(row["spans"]) == 6000
+    assert all(text[s["start"]:s["end"]] == s["value"] for s in row["spans"])
+
+
 def test_secrets_are_told_from_other_tokens(spark):
     rng = random.Random(4)
     token = lambda: "".join(rng.choices("0123456789abcdef", k=40))
