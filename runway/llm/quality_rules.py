@@ -38,6 +38,8 @@ CUTOFF = 29.88
 STEPS = 12
 # Smaller sources are judged together with the others of their language, small languages together.
 LEAST_DOCUMENTS = 50
+# Up to this many groups, their estimates (about 300 bytes each) are sent to every task.
+SENT_GROUPS = 50_000
 
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _TYPES = pa.struct([*[(c, pa.int64()) for c in _COUNTS], ("x", pa.list_(pa.float64()))])
@@ -121,6 +123,11 @@ def _concentrate(bands: pd.DataFrame) -> pd.DataFrame:
     return _estimate(bands["group"].iloc[0], center, WIDEN * (products - np.outer(center, center)))
 
 
+def _sent_if_few(estimates: DataFrame) -> DataFrame:
+    """Estimates marked for sending to every task, so that a large group's documents stay spread out."""
+    return F.broadcast(estimates) if estimates.count() <= SENT_GROUPS else estimates
+
+
 def robust_estimates(rows: DataFrame) -> DataFrame:
     """Robust centre and inverse root of the covariance of ``x`` for each ``group``."""
     d = range(len(SPREADS))
@@ -130,7 +137,7 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     terms = [x[i] for i in d] + [x[i] * x[j] for i in d for j in d if i <= j]
     for _ in range(STEPS):
         distance = _squared_distance(x, F.col("center"), F.col("scale"))
-        bands = (rows.join(estimates, "group").withColumn("band", F.floor(8 * F.log2(1 + distance))).groupBy("group", "band")
+        bands = (rows.join(_sent_if_few(estimates), "group").withColumn("band", F.floor(8 * F.log2(1 + distance))).groupBy("group", "band")
                  .agg(F.count("*").alias("n"), *[F.sum(term).alias(f"s{k}") for k, term in enumerate(terms)])
                  .select("group", "band", "n", F.array(*[f"s{k}" for k in range(len(terms))]).alias("sums")))
         estimates = cut_lineage(bands.groupBy("group").applyInPandas(_concentrate, _ESTIMATE))
@@ -155,7 +162,7 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     rows = written(_with_groups(rows), "statistics")
     estimates = robust_estimates(rows.filter("usable"))
     enough = rows.filter("usable").groupBy("group").agg(F.count("*").alias("n")).filter(F.col("n") >= LEAST_DOCUMENTS)
-    judged = rows.join(estimates.join(enough, "group"), "group", "left")
+    judged = rows.join(_sent_if_few(cut_lineage(estimates.join(enough, "group"))), "group", "left")
     distance = _squared_distance(F.col("x"), F.col("center"), F.col("scale"))
     return judged.withColumn("distance", distance).select(
         "doc_id", *_COUNTS, (~F.col("usable")).alias("base_failed"),
