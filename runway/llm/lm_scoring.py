@@ -1,8 +1,13 @@
 """Log-probabilities of texts under a smoothed n-gram model, as a weighted backoff automaton.
 
-A state of the automaton is the words just read. An arc for a seen n-gram reads the next word with
-its interpolated probability; where there is none, a failure arc drops the oldest word and adds
-the weight of backing off. A text is scored in one pass from left to right.
+A state of the automaton is the last words read, as many of them as were seen together. Its arcs read
+each word that followed them in training, with the smoothed probability. For any other word, a failure
+arc drops the oldest word of the state and adds the weight of backing off. A text is scored in one walk
+from left to right that carries the state.
+
+Probabilities are those of a Dirichlet prior: after a context seen c times, a word seen x times there
+has (x + m * p) / (c + m), where p is its probability after the context without its oldest word. The
+weight m of each length follows from the counts (see ``prior_weight``).
 
 The automaton grows with the corpus, so no task ever holds all of it. Documents are dealt into
 chunks. Each chunk lists the n-grams it holds, with their counts in its training documents; the
@@ -21,10 +26,12 @@ from pyspark.sql import functions as F
 
 from runway.llm.words import mix, word_hashes
 
-ORDER = 2
-# Share of a word's probability that comes from the longer context, where that was seen.
-CONTEXT_SHARE = 0.2
+ORDER = 3
 CHUNK_BYTES = 16 << 20
+# Long texts are walked in stretches of this many tokens, side by side.
+STRETCH = 512
+# Counts are summed up in half powers of two.
+BANDS = 128
 
 _START, _END = np.uint64(1), np.uint64(2)
 _CODEC = "zstd"
@@ -77,38 +84,115 @@ def _unpack(data: bytes, size: int) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class Corpus:
-    """Totals over the training tokens."""
+class Totals:
+    """n-grams of one length in all training texts: how many there are, and their uses, by band of count."""
+
+    grams: np.ndarray
+    uses: np.ndarray
+
+    @classmethod
+    def of(cls, counts: np.ndarray) -> Totals:
+        seen = counts[counts > 0].astype(np.float64)
+        band = (2 * np.log2(seen)).astype(np.int64)
+        return cls(np.bincount(band, minlength=BANDS).astype(np.uint64), np.bincount(band, seen, BANDS).astype(np.uint64))
+
+    def pack(self) -> bytes:
+        return _pack(np.concatenate([self.grams, self.uses]))
 
-    tokens: int
-    distinct: int
-    once: int
-    twice: int
+    @classmethod
+    def merged(cls, packed: list[bytes]) -> Totals:
+        return cls(*np.sum([_unpack(data, 2 * BANDS) for data in packed], axis=0, dtype=np.uint64).reshape(2, BANDS))
+
+    @property
+    def tokens(self) -> int:
+        return int(self.uses.sum())
+
+    @property
+    def distinct(self) -> int:
+        return int(self.grams.sum())
 
     @property
     def discount(self) -> float:
         """What every seen word gives up for unseen ones; from the words seen once and twice."""
-        return min(0.95, self.once / (self.once + 2 * self.twice)) if self.once else 0.5
+        once, twice = int(self.grams[0]), int(self.grams[2])
+        return min(0.95, once / (once + 2 * twice)) if once else 0.5
+
+
+def prior_weight(contexts: Totals, grams: Totals) -> float:
+    """How many uses of a context its prior counts for.
+
+    If any one token is left out of the training texts, those whose n-gram occurs once become new in
+    their context. The weight is the one at which backing off is as frequent as that.
+    """
+    held = contexts.grams > 0
+    uses = contexts.uses[held].astype(np.float64)
+    left = uses / contexts.grams[held] - 1
+    low, high = -10.0, 40.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        enough = np.sum(uses * 2 ** middle / (left + 2 ** middle)) >= float(grams.grams[0])
+        low, high = (low, middle) if enough else (middle, high)
+    return 2 ** high
 
 
-def backoff_scores(runs: TokenRuns, totals: list[np.ndarray], corpus: Corpus,
-                   share: float = CONTEXT_SHARE) -> np.ndarray:
-    """log10 probability of each token, given the words before it in its text.
+class Automaton:
+    """The arcs that the texts of a chunk can take, for each token and each length of the state before it.
 
     Words never seen are one unknown word, which has the probability mass that the seen words give
-    up. Over all words and the unknown one, the probabilities after any context add up to 1.
+    up. Over all words and the unknown one, the probabilities after any state add up to 1.
     """
-    counts = [total[np.searchsorted(distinct, gram)].astype(np.float64)
-              for total, distinct, gram in zip(totals, runs.distinct, runs.grams)]
-    n, d = max(corpus.tokens, 1), corpus.discount
-    unseen = max(d * corpus.distinct, 1.0 if not corpus.tokens else 1e-3) / n
-    chance = np.where(counts[0] > 0, (counts[0] - d) / n, unseen)
-    for shorter, longer in zip(counts, counts[1:]):
-        context = np.roll(shorter, 1)
-        context[runs.first] = 0
-        seen = context > 0
-        chance = np.where(seen, share * longer / np.where(seen, context, 1) + (1 - share) * chance, chance)
-    return np.log10(chance)
+
+    def __init__(self, runs: TokenRuns, counts: list[np.ndarray], totals: list[Totals]):
+        self.runs = runs
+        seen = [count[np.searchsorted(distinct, gram)].astype(np.float64)
+                for count, distinct, gram in zip(counts, runs.distinct, runs.grams)]
+        words, d = totals[0], totals[0].discount
+        n = max(words.tokens, 1)
+        unseen = max(d * words.distinct, 1e-3 if words.tokens else 1.0) / n
+        chance = np.where(seen[0] > 0, (seen[0] - d) / n, unseen)
+        # Every text has one end, so ends count the texts and thereby the starts.
+        texts = float(counts[0][np.searchsorted(runs.distinct[0], _END)]) if len(runs.lengths) else 0.0
+        self.has_arc, self.arc, self.failure = [seen[0] > 0], [np.log10(chance)], [np.zeros(len(chance))]
+        for length in range(1, len(seen)):
+            context = np.roll(seen[length - 1], 1)
+            context[runs.first] = texts
+            m = prior_weight(totals[length - 1], totals[length])
+            chance = (seen[length] + m * chance) / (context + m)
+            self.has_arc.append(seen[length] > 0)
+            self.arc.append(np.log10(chance))
+            self.failure.append(np.log10(m / (context + m)))
+
+    def walk(self, stretch: int = STRETCH) -> np.ndarray:
+        """log10 probability of each token, with all texts read side by side from left to right.
+
+        Long texts are cut into stretches. Each one but a text's first starts without a state, as many
+        tokens early as a state can hold. What it gives those tokens is overwritten by the stretch
+        they belong to, which reaches them later.
+        """
+        longest = len(self.arc) - 1
+        lengths, stretch = self.runs.lengths, max(stretch, 2 * longest + 1)
+        pieces = -(-lengths // stretch)
+        part = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        begin = np.repeat(np.cumsum(lengths) - lengths, pieces) + part * stretch
+        end = np.minimum(begin + stretch, np.repeat(np.cumsum(lengths), pieces))
+        begin = begin - longest * (part > 0)
+        order = np.argsort(begin - end, kind="stable")
+        begin, size = begin[order], (end - begin)[order]
+        state = np.where(part[order] > 0, 0, longest)
+        scores = np.zeros(int(lengths.sum()))
+        for step in range(int(size[0]) if len(size) else 0):
+            reading = int(np.searchsorted(-size, -step))
+            at, held, score = begin[:reading] + step, state[:reading], np.zeros(reading)
+            for length in range(longest, 0, -1):
+                fails = (held == length) & ~self.has_arc[length][at]
+                score += np.where(fails, self.failure[length][at], 0.0)
+                held = held - fails
+            for length in range(longest + 1):
+                score += np.where(held == length, self.arc[length][at], 0.0)
+            scores[at] = score
+            # An unknown word leads back to the state without words.
+            state[:reading] = np.where((held > 0) | self.has_arc[0][at], np.minimum(held + 1, longest), 0)
+        return scores
 
 
 def score_texts(documents: DataFrame, training: Column, order: int = ORDER, id_column: str = "doc_id",
@@ -149,34 +233,32 @@ def score_texts(documents: DataFrame, training: Column, order: int = ORDER, id_c
             total = np.bincount(place, np.concatenate([_unpack(row["counts"], row["size"]) for row in lists]).astype(np.float64),
                                 minlength=len(distinct)).astype(np.uint64)
             parts = np.split(total[place], np.cumsum([len(k) for k in keys])[:-1])
-            known = {"tokens": int(total.sum()), "distinct": int((total > 0).sum()), "once": int((total == 1).sum()),
-                     "twice": int((total == 2).sum())}
+            summary = Totals.of(total).pack()
             out += [{"chunk": row["chunk"], "length": length, "range": row["range"], "size": row["size"],
-                     "totals": _pack(part)} | known for row, part in zip(lists, parts)]
+                     "counts": _pack(part), "totals": summary} for row, part in zip(lists, parts)]
         return pa.Table.from_pylist(out, pa.schema([
             ("chunk", pa.int32()), ("length", pa.int32()), ("range", pa.int32()), ("size", pa.int32()),
-            ("totals", pa.binary()), *[(k, pa.int64()) for k in ("tokens", "distinct", "once", "twice")]]))
+            ("counts", pa.binary()), ("totals", pa.binary())]))
 
     def traverse(texts: pa.Table, answers: pa.Table) -> pa.Table:
         runs = TokenRuns(texts["text"], order)
         answers = sorted(answers.to_pylist(), key=lambda row: (row["length"], row["range"]))
-        words = [row for row in answers if row["length"] == 0]
-        corpus = Corpus(**{k: sum(row[k] for row in words) for k in ("tokens", "distinct", "once", "twice")})
-        totals = [np.concatenate([_unpack(row["totals"], row["size"]) for row in answers if row["length"] == length])
-                  for length in range(order)]
-        count = totals[0][np.searchsorted(runs.distinct[0], runs.grams[0])].astype(np.float64)
-        base = np.log10((count + 0.5) / (corpus.tokens + 0.5 * (corpus.distinct + 1)))
+        by_length = [[row for row in answers if row["length"] == length] for length in range(order)]
+        totals = [Totals.merged([row["totals"] for row in rows]) for rows in by_length]
+        counts = [np.concatenate([_unpack(row["counts"], row["size"]) for row in rows]) for rows in by_length]
+        count = counts[0][np.searchsorted(runs.distinct[0], runs.grams[0])].astype(np.float64)
+        base = np.log10((count + 0.5) / (totals[0].tokens + 0.5 * (totals[0].distinct + 1)))
         starts = np.cumsum(runs.lengths) - runs.lengths
         return pa.table({
             "id": texts["id"], "n_tokens": runs.lengths,
             "n_known": np.add.reduceat((count > 0).astype(np.int64), starts),
-            "train_tokens": np.full(len(starts), corpus.tokens), "base_score": np.add.reduceat(base, starts),
-            "score": np.add.reduceat(backoff_scores(runs, totals, corpus), starts)})
+            "train_tokens": np.full(len(starts), totals[0].tokens), "base_score": np.add.reduceat(base, starts),
+            "score": np.add.reduceat(Automaton(runs, counts, totals).walk(), starts)})
 
     asked = dealt.groupBy("chunk").applyInArrow(
         ask, "range int, chunk int, length int, size int, keys binary, counts binary")
     answered = asked.groupBy("range").applyInArrow(
-        answer, "chunk int, length int, range int, size int, totals binary, tokens bigint, distinct bigint, once bigint, twice bigint")
+        answer, "chunk int, length int, range int, size int, counts binary, totals binary")
     id_type = documents.select(id_column).schema[0].dataType.simpleString()
     scored = dealt.groupBy("chunk").cogroup(answered.groupBy("chunk")).applyInArrow(
         traverse, f"id {id_type}, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")

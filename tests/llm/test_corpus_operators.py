@@ -186,20 +186,65 @@ def test_language_model_counts_and_gain(spark):
     assert lm_scoring.score_texts(rows, training=F.lit(False)).filter("n_known > 0 or isnan(score)").count() == 0
 
 
+def backoff_model(texts):
+    """Reference for the automaton: word probabilities after any two words, from counts in dictionaries."""
+    grams = [Counter() for _ in range(3)]
+    for text in texts:
+        own = ["<s>", "<s>", *text.split(), None]
+        for i in range(2, len(own)):
+            for length in range(3):
+                grams[length][tuple(own[i - length:i + 1])] += 1
+    totals = [lm_scoring.Totals.of(np.array(list(g.values()))) for g in grams]
+    weights = [None] + [lm_scoring.prior_weight(a, b) for a, b in zip(totals, totals[1:])]
+    n, discount = grams[0].total(), totals[0].discount
+    contexts = Counter()
+    for length in (1, 2):
+        for gram, count in grams[length].items():
+            contexts[gram[:-1]] += count
+
+    def chance(context, word):
+        if not context:
+            return (grams[0][word,] - discount if grams[0][word,] else discount * len(grams[0])) / n
+        m = weights[len(context)]
+        return (grams[len(context)][*context, word] + m * chance(context[1:], word)) / (contexts[context] + m)
+
+    return chance
+
+
+def test_language_model_equals_backoff_by_dictionaries(spark):
+    rng = np.random.default_rng(4)
+    texts = [" ".join(f"w{int(w)}" for w in rng.zipf(1.4, size) if w < 200) for size in [0, 1, 2, 3, 3000, *range(5, 60)]]
+    texts += texts[-5:] + ["w1 never w2 w1 never seen", "w1 w2 w1"]
+    training = F.col("doc_id") < 50
+    chance = backoff_model(texts[:50])
+    got = lm_scoring.score_texts(documents(spark, texts), training).collect()
+    assert len(got) == len(texts)
+    for row in got:
+        own = ["<s>", "<s>", *texts[row["doc_id"]].split(), None]
+        assert row["score"] == pytest.approx(sum(np.log10(chance(tuple(own[i - 2:i]), own[i])) for i in range(2, len(own))))
+
+
 def test_next_word_probabilities_add_up():
-    """Over all words and the unknown one, after any context."""
-    vocabulary = [f"w{i}" for i in range(6)] + ["unknown"]
-    corpus_texts = ["w0 w1 w2 w0 w1", "w3 w4 w5 w0", "w0 w2"]
-    training = lm_scoring.TokenRuns(pa.chunked_array([corpus_texts]))
-    seen = training.counts(np.ones(len(corpus_texts), dtype=bool))
-    words = seen[0].astype(int)
-    corpus = lm_scoring.Corpus(int(words.sum()), len(words), int((words == 1).sum()), int((words == 2).sum()))
-    known = [dict(zip(d.tolist(), c.tolist())) for d, c in zip(training.distinct, seen)]
-    asked = lm_scoring.TokenRuns(pa.chunked_array([[f"w0 {w}" for w in vocabulary] + ["w0"]]))
-    totals = [np.array([k.get(x, 0) for x in d.tolist()], dtype=np.uint64) for k, d in zip(known, asked.distinct)]
-    chances = 10 ** lm_scoring.backoff_scores(asked, totals, corpus)
-    ends = np.cumsum(asked.lengths)
-    assert chances[ends[:-1] - 2].sum() + chances[ends[-1] - 1] == pytest.approx(1)
+    """Over all words and the unknown one, after seen and unseen words."""
+    texts = ["w0 w1 w2 w0 w1", "w3 w4 w5 w0", "w0 w2", "w0 w1 w2"]
+    chance = backoff_model(texts)
+    for context in [("w0", "w1"), ("w5", "w1"), ("other", "w0"), ("<s>", "<s>"), ("<s>", "w0"), ("other", "other")]:
+        assert sum(chance(context, w) for w in [None, "unknown", *(f"w{i}" for i in range(6))]) == pytest.approx(1)
+
+
+def test_stretches_of_a_text_score_like_the_whole():
+    texts = pa.chunked_array([[" ".join(prose(i, 90, 40)) for i in range(9)] + ["", None]])
+    runs = lm_scoring.TokenRuns(texts)
+    counts = runs.counts(np.arange(11) % 2 == 0)
+    automaton = lm_scoring.Automaton(runs, counts, [lm_scoring.Totals.of(c) for c in counts])
+    assert automaton.walk(stretch=7).tolist() == automaton.walk().tolist()
+
+
+def test_language_model_takes_empty_tables_and_repeated_rows(spark):
+    assert lm_scoring.score_texts(documents(spark, []), F.lit(True)).count() == 0
+    rows = documents(spark, ["a b", "a b c"])
+    twice = lm_scoring.score_texts(rows.union(rows), F.lit(True)).collect()
+    assert sorted((r["doc_id"], r["n_known"], r["train_tokens"]) for r in twice) == [(0, 3, 14)] * 2 + [(1, 4, 14)] * 2
 
 
 def test_nearest_neighbours_match_all_products(spark):
