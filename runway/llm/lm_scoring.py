@@ -37,6 +37,19 @@ _START, _END = np.uint64(1), np.uint64(2)
 _CODEC = "zstd"
 
 
+def distinct_sorted(values: np.ndarray) -> np.ndarray:
+    """Like ``np.unique``, which is many times slower on large arrays of hashes."""
+    values = np.sort(values)
+    return values[_new(values)]
+
+
+def _new(values: np.ndarray) -> np.ndarray:
+    """Which of sorted values differ from the one before."""
+    new = np.ones(len(values), dtype=bool)
+    new[1:] = values[1:] != values[:-1]
+    return new
+
+
 class TokenRuns:
     """The n-grams of a chunk of texts, end tokens included, and the distinct ones of each order."""
 
@@ -53,7 +66,7 @@ class TokenRuns:
             before[first] = _START
             self.grams.append(mix(before * np.uint64(2 * size + 1) + words))
         self.first = first
-        self.distinct = [np.unique(gram) for gram in self.grams]
+        self.distinct = [distinct_sorted(gram) for gram in self.grams]
 
     def counts(self, chosen: np.ndarray) -> list[np.ndarray]:
         """How often each distinct n-gram occurs in the chosen texts."""
@@ -66,6 +79,15 @@ class TokenRuns:
             out.append(total)
         return out
 
+    def at_tokens(self, counts: list[np.ndarray]) -> list[np.ndarray]:
+        """Counts of distinct n-grams, laid out by the token that each n-gram ends with."""
+        out = []
+        for gram, count in zip(self.grams, counts):
+            order, held = np.argsort(gram), np.empty(len(gram))
+            held[order] = count[np.cumsum(_new(gram[order])) - 1]
+            out.append(held)
+        return out
+
 
 def _cuts(keys: np.ndarray, ranges: int) -> np.ndarray:
     """Where sorted hashes pass from one range to the next."""
@@ -143,9 +165,8 @@ class Automaton:
     """
 
     def __init__(self, runs: TokenRuns, counts: list[np.ndarray], totals: list[Totals]):
-        self.runs = runs
-        seen = [count[np.searchsorted(distinct, gram)].astype(np.float64)
-                for count, distinct, gram in zip(counts, runs.distinct, runs.grams)]
+        seen = runs.at_tokens(counts)
+        self.runs, self.uses = runs, seen[0]
         words, d = totals[0], totals[0].discount
         n = max(words.tokens, 1)
         unseen = max(d * words.distinct, 1e-3 if words.tokens else 1.0) / n
@@ -218,7 +239,7 @@ def score_texts(documents: DataFrame, training: Column, order: int = ORDER, id_c
         chunk, out = table["chunk"][0].as_py(), []
         for length, (keys, total) in enumerate(zip(runs.distinct, counts)):
             cuts = _cuts(keys, chunks)
-            out += [{"range": i, "chunk": chunk, "length": length, "size": b - a, "keys": _pack(keys[a:b]),
+            out += [{"range": i, "chunk": chunk, "length": length, "size": b - a, "keys": _pack(np.diff(keys[a:b], prepend=np.uint64(0))),
                      "counts": _pack(total[a:b])} for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
         return pa.Table.from_pylist(out, pa.schema([
             ("range", pa.int32()), ("chunk", pa.int32()), ("length", pa.int32()), ("size", pa.int32()),
@@ -228,7 +249,7 @@ def score_texts(documents: DataFrame, training: Column, order: int = ORDER, id_c
         asked, out = table.to_pylist(), []
         for length in range(order):
             lists = [row for row in asked if row["length"] == length]
-            keys = [_unpack(row["keys"], row["size"]) for row in lists]
+            keys = [np.cumsum(_unpack(row["keys"], row["size"]), dtype=np.uint64) for row in lists]
             distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
             total = np.bincount(place, np.concatenate([_unpack(row["counts"], row["size"]) for row in lists]).astype(np.float64),
                                 minlength=len(distinct)).astype(np.uint64)
@@ -246,14 +267,14 @@ def score_texts(documents: DataFrame, training: Column, order: int = ORDER, id_c
         by_length = [[row for row in answers if row["length"] == length] for length in range(order)]
         totals = [Totals.merged([row["totals"] for row in rows]) for rows in by_length]
         counts = [np.concatenate([_unpack(row["counts"], row["size"]) for row in rows]) for rows in by_length]
-        count = counts[0][np.searchsorted(runs.distinct[0], runs.grams[0])].astype(np.float64)
-        base = np.log10((count + 0.5) / (totals[0].tokens + 0.5 * (totals[0].distinct + 1)))
+        automaton = Automaton(runs, counts, totals)
+        base = np.log10((automaton.uses + 0.5) / (totals[0].tokens + 0.5 * (totals[0].distinct + 1)))
         starts = np.cumsum(runs.lengths) - runs.lengths
         return pa.table({
             "id": texts["id"], "n_tokens": runs.lengths,
-            "n_known": np.add.reduceat((count > 0).astype(np.int64), starts),
+            "n_known": np.add.reduceat((automaton.uses > 0).astype(np.int64), starts),
             "train_tokens": np.full(len(starts), totals[0].tokens), "base_score": np.add.reduceat(base, starts),
-            "score": np.add.reduceat(Automaton(runs, counts, totals).walk(), starts)})
+            "score": np.add.reduceat(automaton.walk(), starts)})
 
     asked = dealt.groupBy("chunk").applyInArrow(
         ask, "range int, chunk int, length int, size int, keys binary, counts binary")
