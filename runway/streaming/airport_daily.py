@@ -1,8 +1,8 @@
 """Per departure airport and flight day: flights, delayed flights and mean departure delay, kept
 up to date as flight export files arrive.
 
-A Structured Streaming file source reads new export files (one per micro-batch); progress lives
-in the stream's checkpoint, so a stopped job resumes where it left off. Each micro-batch is
+A Structured Streaming file source reads new export files; all that arrived since the last trigger
+make one micro-batch, however many files an export is written as. Progress lives in the stream's checkpoint, so a stopped job resumes where it left off. Each micro-batch is
 handled with ``foreachBatch`` in an idempotent way, because a batch may be replayed after a
 failure:
 
@@ -29,6 +29,7 @@ from runway.sources import tables as T
 
 MONTH = "flight_month"
 BATCH = "batch_id"
+DAILY_COLUMNS = "flight_date date, dep_airport string, flight_count bigint, delayed_count bigint, avg_dep_delay double"
 
 
 def _layout(state_dir: str) -> dict[str, str]:
@@ -70,14 +71,14 @@ def make_batch_handler(state_dir: str):
                 .filter("_day IS NOT NULL")
                 .dropDuplicates(T.FLIGHT_COLUMNS)
                 .withColumn(MONTH, F.date_format("_day", "yyyy-MM")))
+        months = [r[MONTH] for r in rows.select(MONTH).distinct().collect()]
+        if not months:
+            return
         if _path_exists(spark, paths["seen"]):
-            earlier = spark.read.parquet(paths["seen"]).filter(F.col(BATCH) < batch_id)
+            earlier = spark.read.parquet(paths["seen"]).filter(F.col(MONTH).isin(*months) & (F.col(BATCH) < batch_id))
             cond = [rows[c].eqNullSafe(earlier[c]) for c in T.FLIGHT_COLUMNS] + [rows[MONTH] == earlier[MONTH]]
             rows = rows.join(earlier, cond, "left_anti")
         fresh = cut_lineage(rows.withColumn(BATCH, F.lit(batch_id)))
-        months = [r[MONTH] for r in fresh.select(MONTH).distinct().collect()]
-        if not months:
-            return
         _overwrite_partitions(fresh.drop("_day"), paths["seen"], [MONTH, BATCH])
         stored = (spark.read.parquet(paths["seen"]).filter(F.col(MONTH).isin(*months))
                   .filter(F.col(BATCH) <= batch_id)
@@ -88,11 +89,15 @@ def make_batch_handler(state_dir: str):
 
 
 def start_airport_daily_delay(spark: SparkSession, landing_dir: str, state_dir: str,
-                              files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Start the stream over export files under ``landing_dir``; state goes under ``state_dir``."""
+                              files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start the stream over export files under ``landing_dir``; state goes under ``state_dir``.
+
+    ``files_per_batch`` cuts a large backlog into several batches.
+    """
     schema = spark.read.option("recursiveFileLookup", "true").parquet(landing_dir).schema
-    reader = (spark.readStream.format("parquet").schema(schema)
-              .option("maxFilesPerTrigger", files_per_batch).option("recursiveFileLookup", "true"))
+    reader = spark.readStream.format("parquet").schema(schema).option("recursiveFileLookup", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.load(landing_dir)
     writer = (stream.writeStream.foreachBatch(make_batch_handler(state_dir))
               .option("checkpointLocation", _layout(state_dir)["checkpoint"]))
@@ -101,15 +106,17 @@ def start_airport_daily_delay(spark: SparkSession, landing_dir: str, state_dir:
 
 
 def airport_daily_delay(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The current result: one row per (flight_date, dep_airport)."""
+    """The current result: one row per (flight_date, dep_airport), none before the first valid date."""
     path = _layout(state_dir)["daily"]
+    if not _path_exists(spark, path):
+        return spark.createDataFrame([], DAILY_COLUMNS)
     return spark.read.parquet(path).select(
         F.col("flight_date").cast("date"), "dep_airport", F.col("flight_count").cast("long"),
         F.col("delayed_count").cast("long"), F.col("avg_dep_delay").cast("double"))
 
 
 def run_airport_daily_delay(spark: SparkSession, landing_dir: str, state_dir: str,
-                            files_per_batch: int = 1) -> DataFrame:
+                            files_per_batch: int | None = None) -> DataFrame:
     """Process every export file now in ``landing_dir`` (resuming from the checkpoint), then
     return the result."""
     query = start_airport_daily_delay(spark, landing_dir, state_dir, files_per_batch, available_now=True)
