@@ -3,7 +3,8 @@
 Words that occur once in the text and once in the template anchor the alignment; the longest run
 of anchors in the same order on both sides is kept, and the gaps between them are aligned in the
 same way. The share of the template's words that find a partner is its coverage, which survives
-inserted names, reflowed lines and small edits.
+inserted names, reflowed lines and small edits. Licenses whose notices differ in a word or two are
+told apart by the words without a partner, on either side.
 """
 
 from __future__ import annotations
@@ -19,8 +20,6 @@ from runway.llm.decontamination import words_of
 from runway.llm.license_texts import LICENSE_NOTICES
 
 COVERAGE = 0.8
-# Words of a template that lead to places worth aligning; a notice may lack all but one of them.
-LEADS = 4
 
 
 def longest_increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -64,32 +63,38 @@ def align(text: list[bytes], template: list[bytes]) -> list[tuple[int, int]]:
 
 
 class LicenseScanner:
-    """Templates with the words that lead to them: the ones that fewest templates share."""
+    """Templates with the words that lead to them: the ones that fewest templates share.
 
-    def __init__(self, notices: dict[str, str]):
+    A template has more leads than words that a notice may lack, so every notice has one of them.
+    """
+
+    def __init__(self, notices: dict[str, str], coverage: float = COVERAGE):
+        self.coverage = coverage
         self.templates = {name: words_of(text) for name, text in notices.items()}
         shared = Counter(word for words in self.templates.values() for word in set(words))
         self.leads: dict[bytes, list[tuple[str, int]]] = {}
         for name, words in self.templates.items():
-            once = [i for i, word in enumerate(words) if words.count(word) == 1]
-            for i in sorted(once, key=lambda i: (shared[words[i]], -len(words[i])))[:LEADS]:
+            rare = sorted(range(len(words)), key=lambda i: (words.count(words[i]), shared[words[i]], -len(words[i])))
+            for i in rare[:int((1 - coverage) * len(words) + 1e-9) + 1]:
                 self.leads.setdefault(words[i], []).append((name, i))
 
-    def scan(self, text: str | None, coverage: float) -> list[dict]:
-        """Notices with at least ``coverage``, best first where they overlap, in text order."""
+    def scan(self, text: str | None) -> list[dict]:
+        """Notices covered well enough, in text order; where some overlap, the one with the best balance of words."""
         words, found, tried = words_of(text), [], set()
         for at, word in enumerate(words):
             for name, place in self.leads.get(word, ()):
                 template = self.templates[name]
                 slack = 2 + len(template) // 10
                 lo, hi = max(0, at - place - slack), at - place + len(template) + slack
-                if (name, lo // (slack + 1)) in tried:
+                if (name, lo) in tried:
                     continue
-                tried.add((name, lo // (slack + 1)))
+                tried.add((name, lo))
                 partners = align(words[lo:hi], template)
                 share = len(partners) / len(template)
-                if share >= coverage:
-                    found.append((len(partners), share, name, lo + partners[0][0], lo + partners[-1][0] + 1))
+                if share >= self.coverage:
+                    start, end = lo + partners[0][0], lo + partners[-1][0] + 1
+                    unmatched = len(template) + end - start - 2 * len(partners)
+                    found.append((len(partners) - unmatched, share, name, start, end))
         kept: list[dict] = []
         for _, share, name, start, end in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[3])):
             if all(end <= k["start"] or k["end"] <= start for k in kept):
@@ -102,14 +107,14 @@ def scan_licenses(documents: DataFrame, notices: dict[str, str] | None = None, c
     """License notices of every document: (id, notices).
 
     ``notices`` holds (license, coverage, start, end) in text order, positions counting words, ends
-    exclusive; of overlapping notices the one with more matched words stays. Null, empty and
-    unlicensed texts have none. Repeated rows are answered alike. Nothing is shuffled.
+    exclusive. Of overlapping notices the one stays that has most matched words left after taking off
+    unmatched ones. Null, empty and unlicensed texts have none. Repeated rows are answered alike. Nothing is shuffled.
     """
-    scanner = LicenseScanner(notices or LICENSE_NOTICES)
+    scanner = LicenseScanner(notices or LICENSE_NOTICES, coverage)
     kind = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("start", pa.int32()), ("end", pa.int32())]))
 
     @F.arrow_udf("array<struct<license:string,coverage:double,start:int,end:int>>")
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array([scanner.scan(text.as_py(), coverage) for text in texts], kind)
+        return pa.array([scanner.scan(text.as_py()) for text in texts], kind)
 
     return documents.select(F.col(id_column), scan(F.col(text_column)).alias("notices"))

@@ -324,6 +324,29 @@ def test_small_sources_keep_their_own_weights(spark):
     assert abs(late["x"] - 1000 / 3) <= 20 and late["y"] + late["z"] == 0
 
 
+@pytest.mark.parametrize("name", sorted(license_scan.LICENSE_NOTICES))
+def test_each_license_is_told_from_its_relatives(name):
+    scanner, noise = license_scan.LicenseScanner(license_scan.LICENSE_NOTICES), "river stone cloud " * 40
+
+    def found(notice):
+        return [n["license"] for n in scanner.scan(f"{noise}. {notice} {noise}")]
+
+    notice = license_scan.LICENSE_NOTICES[name]
+    assert found(notice) == [name]
+    assert found(notice.upper().replace(" ", " * ")) == [name]
+
+
+def test_license_notice_without_its_rarest_words():
+    notice = license_scan.LICENSE_NOTICES["MIT"]
+    scanner = license_scan.LicenseScanner({"MIT": notice})
+    words = decontamination.words_of(notice)
+    leads = sorted({place for places in scanner.leads.values() for _, place in places})
+    assert len(leads) == int(0.2 * len(words)) + 1
+    for spared in leads[::5]:
+        text = b" ".join(b"x" if i in leads and i != spared else word for i, word in enumerate(words)).decode()
+        assert [n["license"] for n in scanner.scan("before " * 500 + text)] == ["MIT"]
+
+
 def test_license_notices(spark):
     texts = [None, "", "mit license", "intro words. Released under the\n MIT License. Released under the MIT License. more",
              "x " + license_scan.LICENSE_NOTICES["MIT"].replace("free of charge", "free") + " y", "the license of the lake was under water"]
