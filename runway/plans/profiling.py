@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from runway.functions.flights import airport_class, longitude_deviation
 from runway.plans.flights import unpivot
+from runway.session import cut_lineage
 from runway.sources import tables as T
 
 NUMERIC_COLUMNS = ["day_of_week", "dep_delay", "dep_delay_tag", "arr_delay", "flight_duration",
@@ -187,20 +188,21 @@ def delay_kernel_density_from(flights: DataFrame, airports: DataFrame) -> DataFr
 
 
 def box_stats_from(series: DataFrame) -> DataFrame:
-    """Quartiles, 1.5 IQR whiskers at data values, and outlier counts per (measure, grp)."""
+    """Quartiles, 1.5 IQR whiskers at data values, and outlier counts per (measure, grp).
+
+    Equal values are counted once, in a single pass over the rows; quartiles, whiskers and outliers
+    are then read off the counts.
+    """
     keys = ["measure", "grp"]
-    q = series.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
-                                  F.percentile("value", [0.25, 0.5, 0.75]).alias("_q"))
+    counted = cut_lineage(series.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("c")))
+    q = counted.groupBy(*keys).agg(F.sum("c").alias("n"), F.percentile("value", [0.25, 0.5, 0.75], F.col("c")).alias("_q"))
     q = q.select(*keys, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
-    q = (q.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")))
-         .withColumn("_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))))
-    v = F.col("value")
-    w = series.join(F.broadcast(q), keys).groupBy(*keys).agg(
-        F.min(F.when(v >= F.col("_lo"), v)).alias("lower_whisker"),
-        F.max(F.when(v <= F.col("_hi"), v)).alias("upper_whisker"))
-    out = series.join(F.broadcast(w), keys).groupBy(*keys).agg(
-        F.count_if((v < F.col("lower_whisker")) | (v > F.col("upper_whisker"))).alias("outlier_count"))
-    return (q.join(w, keys).join(out, keys)
+    spread, v = F.col("q3") - F.col("q1"), F.col("value")
+    w = counted.join(q, keys).groupBy(*keys, "n", "q1", "median", "q3").agg(
+        F.min(F.when(v >= F.col("q1") - 1.5 * spread, v)).alias("lower_whisker"),
+        F.max(F.when(v <= F.col("q3") + 1.5 * spread, v)).alias("upper_whisker"))
+    outside = F.when((v < F.col("lower_whisker")) | (v > F.col("upper_whisker")), F.col("c")).otherwise(0)
+    return (counted.join(w, keys).groupBy(*w.columns).agg(F.sum(outside).alias("outlier_count"))
             .select(*keys, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outlier_count"))
 
 
