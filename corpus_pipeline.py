@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runway.llm import decontamination, language_id, mixing, near_dedup, personal_data
-from runway.llm.columns import id_remainder, with_size_checked
+from runway.llm.columns import id_remainder
+from runway.operators.joins import with_size_checked
 from runway.session import work_dir
 from runway.sources.tables import read_table
 

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runway.session import cut_lineage, work_dir
-
 
 def id_remainder(column: str, parts: int) -> Column:
     """Stable fold number of a row: CRC-32 of its id as text, modulo ``parts``."""
@@ -19,23 +17,3 @@ def free_name(df: DataFrame, wanted: str) -> str:
     while wanted.lower() in taken:
         wanted += "_"
     return wanted
-
-
-def with_size_checked(ids: DataFrame, most: int = 2_000_000) -> DataFrame:
-    """``ids`` written once and marked for sending to every task if at most ``most`` rows.
-
-    Beyond that it is left to be joined by a shuffle.
-    """
-    ids = cut_lineage(ids)
-    return F.broadcast(ids) if ids.count() <= most else ids
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` as a new Parquet table in the shared work folder.
-
-    Unlike after a checkpoint, Spark then knows the rows' real size. Estimates that multiply with
-    every join would otherwise grow without bound over the rounds of a loop.
-    """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runway.llm.columns import written
+from runway.session import written
 
 
 def connected_components(links: DataFrame) -> DataFrame:

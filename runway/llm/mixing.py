@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runway.llm.columns import free_name, with_size_checked
+from runway.llm.columns import free_name
+from runway.operators.joins import with_size_checked
 from runway.operators.ordering import running_totals
 from runway.session import cut_lineage
 

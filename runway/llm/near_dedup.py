@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runway.llm.columns import with_size_checked
 from runway.llm.components import connected_components
 from runway.llm.words import mix, run_hashes, word_hashes
+from runway.operators.joins import with_size_checked
 from runway.session import cut_lineage
 
 SHINGLE_WORDS = 5

@@ -19,7 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runway.llm.columns import with_size_checked, written
+from runway.operators.joins import with_size_checked
+from runway.session import written
 
 # Hexadecimal digits of the digest that stands for a turn.
 DIGEST = 32

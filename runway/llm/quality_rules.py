@@ -18,9 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from runway.llm.columns import written
 from runway.llm.words import run_hashes, word_hashes
-from runway.session import cut_lineage
+from runway.session import cut_lineage, written
 
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50

@@ -51,3 +51,22 @@ def test_split_stratified_properties(spark, small_dir):
     assert sorted(tuple(r)[1:] for r in a.collect()) == sorted(tuple(r) for r in table.collect())
     c = FE.split_stratified_from(table, 0.2, seed=8)
     assert key(c) != key(a)
+
+
+def test_split_orders_only_the_days_a_cut_runs_through(spark, monkeypatch):
+    # 1003 different rows spread over the days of a year: each of the two cuts runs through one day at most.
+    from pyspark.sql import functions as F
+
+    table = spark.range(1003).select((F.col("id") / 10 % 12).cast("int").alias("month"), (F.col("id") % 28).cast("int").alias("day"),
+                                     F.col("id").alias("v"), F.lit(1).alias("label"))
+    ordered, totals = [], FE.running_totals
+
+    def counting(df, *args, **kwargs):
+        ordered.append(df.count())
+        return totals(df, *args, **kwargs)
+
+    monkeypatch.setattr(FE, "running_totals", counting)
+    got = [(r.month, r.day, r.v, r.split) for r in FE.split_ordered_from(table).collect()]
+    assert sum(ordered) < 50
+    names = [name for *_, name in sorted(got)]
+    assert names == ["train"] * 601 + ["dev"] * 201 + ["test"] * 201
