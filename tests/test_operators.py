@@ -5,7 +5,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from runway.operators.cleaning import coerce_time_columns, drop_columns, split_by_type
+from runway.operators.cleaning import (apart_from_copies, coerce_time_columns, distinct_rows, drop_columns,
+                                       split_by_type)
 from runway.operators.joins import merge_frames
 from runway.operators.ordering import expand_counts, row_positions
 
@@ -74,3 +75,13 @@ def test_to_sequence_shape(spark):
     from runway.ml.models import to_sequence
     df = spark.createDataFrame([(Vectors.sparse(3, [1], [2.0]),)], ["features"])
     assert to_sequence(df).first().sequence == [[0.0, 2.0, 0.0]]
+
+
+@pytest.mark.parametrize("most", [100, 0])
+def test_distinct_rows_shuffles_only_possible_copies(spark, most):
+    rows = [(i, float(i), "x") for i in range(50)] + [(1, 1.0, "x"), (None, -0.0, None), (None, 0.0, None), (7, -0.0, "y")]
+    df = spark.createDataFrame(rows, "a int, b double, c string")
+    out = distinct_rows(df, most)
+    assert sorted(map(str, out.collect())) == sorted(map(str, df.dropDuplicates().collect()))
+    single, others = apart_from_copies(df, df.columns, most)
+    assert (single.count(), others.count()) == ((50, 4) if most else (0, 54))
