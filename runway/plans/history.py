@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runway.functions.dates import parse_iso_date
+from runway.operators.cleaning import distinct_rows
 from runway.plans.loads import _fresh_warehouse
 from runway.session import cut_lineage
 from runway.sources import tables as T
@@ -42,7 +43,8 @@ def delay_history_from(flights: DataFrame, days: int = HISTORY_DAYS) -> DataFram
     A flight delivered several times counts once. Without a value to look up there is no history.
     """
     rows = (flights.select(*T.FLIGHT_COLUMNS).withColumn("flight_date", parse_iso_date("flight_date"))
-            .filter("flight_date IS NOT NULL").dropDuplicates())
+            .filter("flight_date IS NOT NULL"))
+    rows = distinct_rows(rows)
     rows = cut_lineage(rows.select(*HISTORY_FLIGHT, F.col("dep_delay_tag").cast("int").alias("label"),
                                    F.col("dep_delay").cast("double").alias("dep_delay")))
     out = rows
