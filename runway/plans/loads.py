@@ -24,6 +24,7 @@ from runway.sources.store import Warehouse
 
 EXPORT_COLUMN = "source_file"
 STATUS_SCHEMA = "table_name string, row_count bigint, status string"
+OPEN_FILES = 36
 
 def export_stem(file_name: str) -> str:
     """Table name of an export: its file name without folder and extension."""
@@ -42,8 +43,18 @@ def as_text(df: DataFrame) -> DataFrame:
 
 
 def _write_exports(rows: DataFrame, folder: str) -> dict[str, tuple[str, int]]:
-    """Write rows in one pass, partitioned by export: the folder and row count of each export."""
-    rows.write.mode("error").partitionBy(EXPORT_COLUMN).parquet(folder)
+    """Write rows in one pass, partitioned by export: the folder and row count of each export.
+
+    Each task keeps a file open for every export it meets, up to ``OPEN_FILES``, and sorts rows by
+    export only beyond that.
+    """
+    conf, key = rows.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(key)
+    conf.set(key, OPEN_FILES)
+    try:
+        rows.write.mode("error").partitionBy(EXPORT_COLUMN).parquet(folder)
+    finally:
+        conf.set(key, before)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     found = (stored.select(EXPORT_COLUMN, F.input_file_name().alias("file")).groupBy(EXPORT_COLUMN)
              .agg(F.min("file").alias("file"), F.count("*").alias("n")).collect())
