@@ -23,8 +23,6 @@ from runway.session import cut_lineage
 UNDETERMINED = "und"
 # Rows a fit takes from each language, on average.
 SAMPLE_PER_LANGUAGE = 800
-# Held-out rows that the least score of a clean text is read from, on average.
-CHECKED_ROWS = 5000
 FEATURES = 2048
 LONGEST_SEQUENCE = 3
 
@@ -197,20 +195,18 @@ def predict_language(model: LanguageModel, text_column: str = "text") -> Column:
     return F.when(has_letters(text_column), predict(F.col(text_column))).otherwise(unknown)
 
 
-def least_clean_score(model: LanguageModel, held_out: DataFrame, rows: int = CHECKED_ROWS, id_column: str = "doc_id",
-                      text_column: str = "text", language_column: str = "lang") -> float:
+def least_clean_score(model: LanguageModel, held_out: DataFrame, text_column: str = "text",
+                      language_column: str = "lang") -> float:
     """The score under which a text is in none of the model's languages.
 
     It lies halfway between a coin toss and the score that all but one in a thousand of the
-    ``held_out`` texts reach whose language the model gets right; about ``rows`` of them are looked
-    at, chosen by a hash. Without such texts it is 0.
+    ``held_out`` texts reach whose language the model gets right; all of them are looked at. Without
+    such texts it is 0.
     """
     known = held_out.filter(F.col(language_column).isNotNull() & has_letters(text_column))
-    grain = 1 << 30
-    limit = min(1.0, rows / max(known.count(), 1)) * grain
-    sample = known.filter(F.pmod(F.xxhash64(id_column, text_column), F.lit(grain)) < limit)
-    found = sample.select(F.col(language_column).alias("known"), predict_language(model, text_column).alias("found"))
-    reached = found.filter(F.col("known") == F.col("found.language")).agg(F.percentile("found.score", F.lit(0.001))).first()[0]
+    found = known.select(F.col(language_column).alias("known"), predict_language(model, text_column).alias("found"))
+    reached = found.filter(F.col("known") == F.col("found.language")).agg(
+        F.percentile_approx("found.score", 0.001, 100_000)).first()[0]
     return 0.0 if reached is None else min(reached, (reached + 0.5) / 2)
 
 

@@ -383,3 +383,11 @@ def test_assigned_values_of_any_form_are_secrets(spark):
     assert all(texts[r["doc_id"]][r["start"]:r["end"]] == r["value"] for r in secret_scan.find_candidates(rows).collect())
     labels = spark.createDataFrame([("usr/share/doc/package12", ""), (values[3], "")], "value string, before string")
     assert [r[0] for r in labels.select(secret_scan.rule_label()).collect()] == [0.0, None]
+
+
+def test_least_clean_score_looks_at_every_held_out_text(spark, monkeypatch):
+    # Texts made up for the test: each names its own score, from 1 to 20,000 parts of 20,000.
+    texts = spark.range(1, 20_001).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"), F.lit("en").alias("lang"))
+    told = F.struct(F.lit("en").alias("language"), (F.regexp_extract("text", "[0-9]+", 0).cast("double") / 20_000).alias("score"))
+    monkeypatch.setattr(language_id, "predict_language", lambda model, text_column: told)
+    assert language_id.least_clean_score(None, texts) == 20 / 20_000
