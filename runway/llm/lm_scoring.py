@@ -17,10 +17,13 @@ back to each chunk the totals of just the n-grams that chunk asked for.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from copy import copy
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +33,8 @@ ORDER = 3
 CHUNK_BYTES = 16 << 20
 # Long texts are walked in stretches of this many tokens, side by side.
 STRETCH = 512
+# A chunk's arcs take many times the memory of its texts, so they are made for this many tokens at a time.
+PART_TOKENS = 1 << 19
 # Counts are summed up in half powers of two.
 BANDS = 128
 
@@ -50,43 +55,66 @@ def _new(values: np.ndarray) -> np.ndarray:
     return new
 
 
+def _looked_up(values: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The count of each value's key; looked up in order, which is many times faster than at random."""
+    order, held = np.argsort(values), np.empty(len(values))
+    held[order] = counts[np.searchsorted(keys, values[order])]
+    return held
+
+
 class TokenRuns:
-    """The n-grams of a chunk of texts, end tokens included, and the distinct ones of each order."""
+    """The tokens of a chunk of texts, ends included, and the n-grams that end with them.
+
+    The n-grams are made anew for each pass, one length after another, since all of them at once
+    take many times the memory of the texts.
+    """
 
     def __init__(self, texts: pa.ChunkedArray, order: int = ORDER):
         parts = [np.append(word_hashes(text.as_py()), _END) for text in texts]
-        self.lengths = np.array([len(p) for p in parts], dtype=np.int64)
-        words = np.concatenate(parts) if parts else np.zeros(0, dtype=np.uint64)
-        first = np.zeros(len(words), dtype=bool)
-        first[np.cumsum(self.lengths) - self.lengths] = True
-        self.grams = [words]
-        for size in range(1, order):
+        self.order, self.lengths = order, np.array([len(p) for p in parts], dtype=np.int64)
+        self.words = np.concatenate(parts) if parts else np.zeros(0, dtype=np.uint64)
+        self.first = np.zeros(len(self.words), dtype=bool)
+        self.first[np.cumsum(self.lengths) - self.lengths] = True
+
+    def grams(self) -> Iterator[np.ndarray]:
+        """The n-gram that ends at each token, for one length after another."""
+        gram = self.words
+        yield gram
+        for size in range(1, self.order):
             # The n-gram that ends at a token is the shorter one that ends before it, plus the token.
-            before = np.roll(self.grams[-1], 1)
-            before[first] = _START
-            self.grams.append(mix(before * np.uint64(2 * size + 1) + words))
-        self.first = first
-        self.distinct = [distinct_sorted(gram) for gram in self.grams]
+            gram = np.roll(gram, 1)
+            gram[self.first] = _START
+            gram *= np.uint64(2 * size + 1)
+            gram += self.words
+            gram = mix(gram)
+            yield gram
+
+    def counted(self, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The distinct n-grams of each length, and how often each occurs in the chosen texts."""
+        tokens = np.repeat(chosen, self.lengths)
+        for gram in self.grams():
+            distinct, held = distinct_sorted(gram), np.sort(gram[tokens])
+            starts = np.flatnonzero(_new(held))
+            total = np.zeros(len(distinct), dtype=np.uint64)
+            total[np.searchsorted(distinct, held[starts])] = np.diff(starts, append=len(held))
+            yield distinct, total
 
     def counts(self, chosen: np.ndarray) -> list[np.ndarray]:
         """How often each distinct n-gram occurs in the chosen texts."""
-        tokens = np.repeat(chosen, self.lengths)
-        out = []
-        for gram, distinct in zip(self.grams, self.distinct):
-            values, counts = np.unique(gram[tokens], return_counts=True)
-            total = np.zeros(len(distinct), dtype=np.uint64)
-            total[np.searchsorted(distinct, values)] = counts
-            out.append(total)
-        return out
+        return [total for _, total in self.counted(chosen)]
 
-    def at_tokens(self, counts: list[np.ndarray]) -> list[np.ndarray]:
-        """Counts of distinct n-grams, laid out by the token that each n-gram ends with."""
-        out = []
-        for gram, count in zip(self.grams, counts):
-            order, held = np.argsort(gram), np.empty(len(gram))
-            held[order] = count[np.cumsum(_new(gram[order])) - 1]
-            out.append(held)
-        return out
+    def distinct(self) -> list[np.ndarray]:
+        """The distinct n-grams of each length, sorted."""
+        return [distinct_sorted(gram) for gram in self.grams()]
+
+    def parts(self, tokens: int = PART_TOKENS) -> Iterator[TokenRuns]:
+        """The texts in turn, as many at a time as have about so many tokens."""
+        ends = np.concatenate([[0], np.cumsum(self.lengths)])
+        cuts = distinct_sorted(np.append(np.searchsorted(ends, np.arange(0, ends[-1], tokens)), len(self.lengths)))
+        for a, b in zip(cuts, cuts[1:]):
+            part, held = copy(self), slice(ends[a], ends[b])
+            part.lengths, part.words, part.first = self.lengths[a:b], self.words[held], self.first[held]
+            yield part
 
 
 def _cuts(keys: np.ndarray, ranges: int) -> np.ndarray:
@@ -162,26 +190,33 @@ class Automaton:
 
     Words never seen are one unknown word, which has the probability mass that the seen words give
     up. Over all words and the unknown one, the probabilities after any state add up to 1.
+
+    ``counts`` are those of the n-grams in ``known``, by default the distinct ones of the texts.
     """
 
-    def __init__(self, runs: TokenRuns, counts: list[np.ndarray], totals: list[Totals]):
-        seen = runs.at_tokens(counts)
-        self.runs, self.uses = runs, seen[0]
+    def __init__(self, runs: TokenRuns, counts: list[np.ndarray], totals: list[Totals], known: list[np.ndarray] | None = None):
+        laid_out = map(_looked_up, runs.grams(), known or runs.distinct(), counts)
+        self.lengths, self.uses = runs.lengths, next(laid_out)
         words, d = totals[0], totals[0].discount
         n = max(words.tokens, 1)
         unseen = max(d * words.distinct, 1e-3 if words.tokens else 1.0) / n
-        chance = np.where(seen[0] > 0, (seen[0] - d) / n, unseen)
+        chance = np.where(self.uses > 0, (self.uses - d) / n, unseen)
         # Every text has one end, so ends count the texts and thereby the starts.
-        texts = float(counts[0][np.searchsorted(runs.distinct[0], _END)]) if len(runs.lengths) else 0.0
-        self.has_arc, self.arc, self.failure = [seen[0] > 0], [np.log10(chance)], [np.zeros(len(chance))]
-        for length in range(1, len(seen)):
-            context = np.roll(seen[length - 1], 1)
+        texts = self.uses[-1] if len(self.uses) else 0.0
+        self.has_arc, self.arc, self.failure = [self.uses > 0], [np.log10(chance)], [np.zeros(0)]
+        before = self.uses
+        for length, seen in enumerate(laid_out, 1):
+            context = np.roll(before, 1)
             context[runs.first] = texts
             m = prior_weight(totals[length - 1], totals[length])
-            chance = (seen[length] + m * chance) / (context + m)
-            self.has_arc.append(seen[length] > 0)
+            context += m
+            chance *= m
+            chance += seen
+            chance /= context
+            self.has_arc.append(seen > 0)
             self.arc.append(np.log10(chance))
-            self.failure.append(np.log10(m / (context + m)))
+            self.failure.append(np.log10(m / context))
+            before = seen
 
     def walk(self, stretch: int = STRETCH) -> np.ndarray:
         """log10 probability of each token, with all texts read side by side from left to right.
@@ -191,7 +226,7 @@ class Automaton:
         they belong to, which reaches them later.
         """
         longest = len(self.arc) - 1
-        lengths, stretch = self.runs.lengths, max(stretch, 2 * longest + 1)
+        lengths, stretch = self.lengths, max(stretch, 2 * longest + 1)
         pieces = -(-lengths // stretch)
         part = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         begin = np.repeat(np.cumsum(lengths) - lengths, pieces) + part * stretch
@@ -233,22 +268,23 @@ def score_texts(documents: DataFrame, training: Column, order: int = ORDER, id_c
     chunks = max(at_least, -(-size // chunk_bytes))
     dealt = rows.withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(chunks)).cast("int"))
 
+    questions = pa.schema([("range", pa.int32()), ("chunk", pa.int32()), ("length", pa.int32()), ("size", pa.int32()),
+                           ("keys", pa.binary()), ("counts", pa.binary())])
+
     def ask(table: pa.Table) -> pa.Table:
         runs = TokenRuns(table["text"], order)
-        counts = runs.counts(table["training"].to_numpy())
         chunk, out = table["chunk"][0].as_py(), []
-        for length, (keys, total) in enumerate(zip(runs.distinct, counts)):
+        for length, (keys, total) in enumerate(runs.counted(table["training"].to_numpy())):
             cuts = _cuts(keys, chunks)
-            out += [{"range": i, "chunk": chunk, "length": length, "size": b - a, "keys": _pack(np.diff(keys[a:b], prepend=np.uint64(0))),
-                     "counts": _pack(total[a:b])} for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-        return pa.Table.from_pylist(out, pa.schema([
-            ("range", pa.int32()), ("chunk", pa.int32()), ("length", pa.int32()), ("size", pa.int32()),
-            ("keys", pa.binary()), ("counts", pa.binary())]))
+            out.append(pa.Table.from_pylist([
+                {"range": i, "chunk": chunk, "length": length, "size": b - a, "keys": _pack(np.diff(keys[a:b], prepend=np.uint64(0))),
+                 "counts": _pack(total[a:b])} for i, (a, b) in enumerate(zip(cuts, cuts[1:]))], questions))
+        return pa.concat_tables(out)
 
     def answer(table: pa.Table) -> pa.Table:
-        asked, out = table.to_pylist(), []
+        out = []
         for length in range(order):
-            lists = [row for row in asked if row["length"] == length]
+            lists = table.filter(pc.field("length") == length).to_pylist()
             keys = [np.cumsum(_unpack(row["keys"], row["size"]), dtype=np.uint64) for row in lists]
             distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
             total = np.bincount(place, np.concatenate([_unpack(row["counts"], row["size"]) for row in lists]).astype(np.float64),
@@ -267,14 +303,16 @@ def score_texts(documents: DataFrame, training: Column, order: int = ORDER, id_c
         by_length = [[row for row in answers if row["length"] == length] for length in range(order)]
         totals = [Totals.merged([row["totals"] for row in rows]) for rows in by_length]
         counts = [np.concatenate([_unpack(row["counts"], row["size"]) for row in rows]) for rows in by_length]
-        automaton = Automaton(runs, counts, totals)
-        base = np.log10((automaton.uses + 0.5) / (totals[0].tokens + 0.5 * (totals[0].distinct + 1)))
-        starts = np.cumsum(runs.lengths) - runs.lengths
-        return pa.table({
-            "id": texts["id"], "n_tokens": runs.lengths,
-            "n_known": np.add.reduceat((automaton.uses > 0).astype(np.int64), starts),
-            "train_tokens": np.full(len(starts), totals[0].tokens), "base_score": np.add.reduceat(base, starts),
-            "score": np.add.reduceat(automaton.walk(), starts)})
+        del answers, by_length
+        known, out = runs.distinct(), []
+        for part in runs.parts():
+            automaton, starts = Automaton(part, counts, totals, known), np.cumsum(part.lengths) - part.lengths
+            base = np.log10((automaton.uses + 0.5) / (totals[0].tokens + 0.5 * (totals[0].distinct + 1)))
+            out.append((np.add.reduceat((automaton.uses > 0).astype(np.int64), starts), np.add.reduceat(base, starts),
+                        np.add.reduceat(automaton.walk(), starts)))
+        n_known, base_score, score = map(np.concatenate, zip(*out))
+        return pa.table({"id": texts["id"], "n_tokens": runs.lengths, "n_known": n_known,
+                         "train_tokens": np.full(len(score), totals[0].tokens), "base_score": base_score, "score": score})
 
     asked = dealt.groupBy("chunk").applyInArrow(
         ask, "range int, chunk int, length int, size int, keys binary, counts binary")

@@ -240,6 +240,17 @@ def test_stretches_of_a_text_score_like_the_whole():
     assert automaton.walk(stretch=7).tolist() == automaton.walk().tolist()
 
 
+def test_texts_scored_a_few_at_a_time_score_the_same():
+    texts = [pa.scalar(" ".join(f"w{i * j % 7}" for j in range(4 * i))) for i in range(11)]
+    runs = lm_scoring.TokenRuns(texts)
+    counts = runs.counts(np.arange(11) % 2 == 0)
+    totals = [lm_scoring.Totals.of(c) for c in counts]
+    parts = list(runs.parts(tokens=30))
+    assert len(parts) > 3 and sum(len(part.lengths) for part in parts) == 11
+    walks = [lm_scoring.Automaton(part, counts, totals, runs.distinct()).walk() for part in parts]
+    assert np.concatenate(walks).tolist() == lm_scoring.Automaton(runs, counts, totals).walk().tolist()
+
+
 def test_language_model_takes_empty_tables_and_repeated_rows(spark):
     assert lm_scoring.score_texts(documents(spark, []), F.lit(True)).count() == 0
     rows = documents(spark, ["a b", "a b c"])
