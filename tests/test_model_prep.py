@@ -18,6 +18,15 @@ def test_prep_matches_sql(spark, odd_dir, name, sql):
     assert_same_rows(getattr(MP, name)(spark, odd_dir), odd_dir, sql, digits=8)
 
 
+def test_fitting_stores_the_rows_only_once(spark, small_dir, tmp_path):
+    spark.conf.set("runway.work.dir", str(tmp_path))
+    try:
+        assert MP.minmax_scale(spark, small_dir).count() == 21
+    finally:
+        spark.conf.unset("runway.work.dir")
+    assert [path.name.rsplit("-", 1)[0] for path in tmp_path.iterdir()] == ["modelling-table"]
+
+
 def _splits(spark, rows, schema):
     return spark.createDataFrame(rows, schema)
 
